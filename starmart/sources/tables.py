@@ -2,9 +2,12 @@
 
 Inputs are read as ``<folder>/<name>.parquet`` (a file or a folder of files).
 A :class:`TableStore` keeps one folder per table under a root that should sit
-on shared storage (HDFS, object store): append-only tables (staging, the
-dimension, the facts) grow by Spark appends, which commit whole jobs, and
-replaced tables (the marts) are written as a new version folder that readers
+on shared storage (HDFS, object store). Append-only tables (staging, the
+dimension, the facts) are partitioned by a batch label, and every append
+replaces the partition of its own label (dynamic partition overwrite): a
+fresh label appends, and a replayed label, such as a streaming micro-batch
+run again after a failure, rewrites its rows instead of adding them twice.
+Replaced tables (the marts) are written as a new version folder that readers
 pick up once its ``_SUCCESS`` marker exists, so a reader never sees half a
 rewrite and an upsert never overwrites the files it is reading.
 """
@@ -15,6 +18,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _S = T.StringType()
@@ -155,6 +159,10 @@ def new_run_dir(spark: SparkSession, label: str = "run") -> str:
     return f"{shared_dir(spark)}/starmart/{label}-{uuid.uuid4().hex[:12]}"
 
 
+# Partition column that labels each appended batch of an append-only table.
+BATCH_COLUMN = "load_batch"
+
+
 class TableStore:
     """Parquet tables kept as folders under ``root``."""
 
@@ -189,21 +197,39 @@ class TableStore:
         return sorted(found)
 
     # tables -------------------------------------------------------------
+    def _batches(self, name: str) -> list[str]:
+        fs, p = self._fs_path(self.path(name))
+        if not fs.exists(p):
+            return []
+        prefix = f"{BATCH_COLUMN}="
+        return [s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().startswith(prefix)]
+
     def exists(self, name: str) -> bool:
-        return bool(self._versions(name)) or self._exists(f"{self.path(name)}/_SUCCESS")
+        return bool(self._versions(name)) or bool(self._batches(name))
 
     def read(self, name: str, schema: T.StructType) -> DataFrame:
         """The table's current rows, or an empty frame when it has none."""
         versions = self._versions(name)
         if versions:
             return conform(self.spark.read.schema(schema).parquet(f"{self.path(name)}/version={versions[-1]}"), schema)
-        if self._exists(f"{self.path(name)}/_SUCCESS"):
+        if self._batches(name):
             return conform(self.spark.read.schema(schema).parquet(self.path(name)), schema)
         return self.spark.createDataFrame([], schema)
 
-    def append(self, name: str, df: DataFrame) -> None:
-        """Append rows; the write commits as one job."""
-        df.write.mode("append").parquet(self.path(name))
+    def append(self, name: str, df: DataFrame, batch: str | None = None) -> None:
+        """Append rows as batch ``batch`` (a fresh label when omitted).
+
+        Writing the same label again replaces that batch's rows, which makes
+        a retried or replayed write idempotent.
+        """
+        label = batch or uuid.uuid4().hex
+        (
+            df.withColumn(BATCH_COLUMN, F.lit(label))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BATCH_COLUMN)
+            .parquet(self.path(name))
+        )
 
     def replace(self, name: str, df: DataFrame) -> int:
         """Write ``df`` as the table's next version and return its number.
@@ -223,4 +249,4 @@ class TableStore:
         if versioned:
             self.replace(name, df)
         else:
-            df.write.mode("append").parquet(self.path(name))
+            self.append(name, df, batch="seed")
