@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # Characters treated as white space around a value: ASCII white space and the
 # no-break space U+00A0.
-_WS = r"[\s\u00a0]"
+WHITE_SPACE = " \t\n\r\f\u000b\u00a0"
 
 TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?$"
 ISO_DATE_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
@@ -52,47 +52,51 @@ def _col(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove white space (including no-break spaces) around a text."""
-    return F.regexp_replace(_col(c), rf"^{_WS}+|{_WS}+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def _group(c: Column, pattern: str, idx: int) -> Column:
     return F.regexp_extract(c, pattern, idx).try_cast("int")
 
 
-def parse_time(c: Column | str) -> Column:
+def _digits(c: Column, pos: int, n: int) -> Column:
+    return F.substring(c, pos, n).try_cast("int")
+
+
+def parse_time(c: Column | str, trimmed: bool = False) -> Column:
     """The time rule: ``yyyy-MM-dd HH:mm:ss[.f{1,6}]`` (``T`` allowed) to a
     timestamp without time zone, rounded half up to whole milliseconds.
 
     Surrounding white space is ignored; anything else, or a date or time that
-    does not exist, gives NULL.
+    does not exist, gives NULL. One pattern match validates the shape; the
+    fields then sit at fixed positions. Pass ``trimmed=True`` for a column
+    already stripped with :func:`strip_ws`.
     """
-    t = strip_ws(c)
-    ok = t.rlike(TIME_PATTERN)
-    hour, minute, second = (_group(t, TIME_PATTERN, i) for i in (4, 5, 6))
-    frac = F.rpad(F.regexp_extract(t, TIME_PATTERN, 7), 6, "0").try_cast("int")
-    base = F.try_make_timestamp_ntz(
-        _group(t, TIME_PATTERN, 1),
-        _group(t, TIME_PATTERN, 2),
-        _group(t, TIME_PATTERN, 3),
-        hour,
-        minute,
-        second,
-    )
+    t = _col(c) if trimmed else strip_ws(c)
+    hour, minute, second = _digits(t, 12, 2), _digits(t, 15, 2), _digits(t, 18, 2)
+    base = F.try_make_timestamp_ntz(_digits(t, 1, 4), _digits(t, 6, 2), _digits(t, 9, 2), hour, minute, second)
+    frac = F.rpad(F.substring(t, 21, 6), 6, "0").try_cast("int")
     millis = F.floor((frac + F.lit(500)) / F.lit(1000)).cast("int")
     rounded = F.timestamp_add("MILLISECOND", millis, base)
-    valid = ok & (hour <= 23) & (minute <= 59) & (second <= 59)
+    valid = t.rlike(TIME_PATTERN) & (hour <= 23) & (minute <= 59) & (second <= 59)
     return F.when(valid, rounded)
 
 
+def with_trimmed(df, columns: dict[str, str]):
+    """Add stripped copies of text columns (``{new: source}``) in their own
+    projection, so rules that read a text several times trim it once."""
+    return df.withColumns({new: strip_ws(src) for new, src in columns.items()})
+
+
 def bad_value(raw: Column | str, parsed: Column) -> Column:
     """True when a non-NULL text gave no typed value."""
     return _col(raw).isNotNull() & parsed.isNull()
 
 
-def parse_iso_date(c: Column | str) -> Column:
+def parse_iso_date(c: Column | str, trimmed: bool = False) -> Column:
     """The date rule: ``yyyy-M-d`` (one or two digit month and day) naming a
     real day, surrounding white space ignored; else NULL."""
-    t = strip_ws(c)
+    t = _col(c) if trimmed else strip_ws(c)
     return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-M-d"))
 
 
@@ -143,10 +147,10 @@ def birth_date_bad(c: Column | str, parsed: Column | None = None) -> Column:
     return birth_date_shaped(c) & parsed.isNull()
 
 
-def parse_id(c: Column | str) -> Column:
+def parse_id(c: Column | str, trimmed: bool = False) -> Column:
     """The id rule: a base-10 integer with optional sign and leading zeros that
     fits 64 bits, surrounding white space ignored; else NULL. ``'07'`` is 7."""
-    t = strip_ws(c)
+    t = _col(c) if trimmed else strip_ws(c)
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
 
 

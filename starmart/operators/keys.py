@@ -5,8 +5,9 @@ Keys are dense (``start + 1 .. start + n``) without a global single-task
 inside each partition, each row takes its position inside its partition, and
 a per-partition offset (a running sum over one count per partition, a table
 as small as the partition count) shifts the positions into one sequence. The
-numbered rows are checkpointed first so that the counts and the positions come
-from the same materialised partitions, even if a task is retried later.
+rows to number are checkpointed first, so every evaluation of the plan (the
+counts, the numbering, a retried task) sees the same partitions in the same
+order and gives every row the same key.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ def assign_keys(
     start: int | Column = 0,
     order_by: Sequence[Column | str] | None = None,
     num_partitions: int | None = None,
+    materialize: bool = True,
 ) -> DataFrame:
     """Add ``key`` numbering the rows ``start + 1``, ``start + 2``, ...
 
@@ -33,8 +35,16 @@ def assign_keys(
     text in code-point order) and do not depend on how the input is split;
     the ordering must be total. Without it rows are numbered in any order,
     with no extra shuffle.
+
+    The input is checkpointed first (``materialize``) so that the range
+    sampling, the per-partition counts and the numbering all read the same
+    stored rows instead of recomputing the input; pass ``False`` only for
+    an input that is already stored and read with narrow operations.
     """
     spark = df.sparkSession
+    columns = df.columns
+    if materialize:
+        df = df.checkpoint(eager=True)
     if order_by:
         n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         df = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
@@ -44,7 +54,7 @@ def assign_keys(
             _PART: part,
             _POS: F.monotonically_increasing_id() - F.shiftleft(part, 33),
         }
-    ).checkpoint(eager=True)
+    )
     counts = numbered.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
     # One row per partition, so this window and the broadcast stay small.
     offsets = counts.select(
@@ -54,7 +64,7 @@ def assign_keys(
     keyed = numbered.join(F.broadcast(offsets), _PART)
     return keyed.select(
         (start_col + F.col("__offset") + F.col(_POS) + F.lit(1)).alias(key),
-        *[F.col(c) for c in df.columns],
+        *[F.col(c) for c in columns],
     )
 
 

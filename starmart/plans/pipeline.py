@@ -37,10 +37,12 @@ from starmart.plans.warehouse import (
     SERVICE_TYPE_WIDTH,
     TICKET_WIDTH,
     VIN_WIDTH,
-    customer_quarantine,
+    customer_candidates,
     new_dimension_versions,
     plan_sales_load,
     plan_ticket_load,
+    quarantined_candidates,
+    typed_candidates,
 )
 from starmart.sources.tables import (
     CUSTOMER_ADDRESSES,
@@ -85,7 +87,10 @@ def load_warehouse(
     """Load the dimension, then both facts against the freshly loaded
     dimension; check every output before the first write."""
     dim = store.read("dim_customer", DIM_CUSTOMER)
-    new_dim = new_dimension_versions(customers_raw, addresses, dim, load_time)
+    # Type the candidates once; versions and quarantine both read this copy.
+    candidates = typed_candidates(customer_candidates(customers_raw, addresses)).checkpoint(eager=True)
+    new_dim = new_dimension_versions(customers_raw, addresses, dim, load_time, typed=candidates)
+    new_dim = new_dim.checkpoint(eager=True)
     dim_after = dim.unionByName(new_dim)
 
     stored_sales = store.read("fact_sales", FACT_SALES) if store.exists("fact_sales") else None
@@ -99,6 +104,8 @@ def load_warehouse(
         max_key(stored_tickets, "after_sales_sk") if stored_tickets is not None else 0,
     )
 
+    sales.rows = sales.rows.checkpoint(eager=True)
+    tickets.rows = tickets.rows.checkpoint(eager=True)
     enforce(new_dim, "dim_customer", required=("src_customer_id", "name"), key="customer_sk",
             limits={"name": NAME_WIDTH, "address": ADDRESS_WIDTH, "city": REGION_WIDTH,
                     "province": REGION_WIDTH})
@@ -127,7 +134,7 @@ def load_warehouse(
     if tickets_added or not store.exists("fact_after_sales"):
         store.append("fact_after_sales", tickets.rows)
 
-    dim_quarantined = _write_quarantine(store, "dim_customer", customer_quarantine(customers_raw, addresses), load_time)
+    dim_quarantined = _write_quarantine(store, "dim_customer", quarantined_candidates(candidates), load_time)
     sales_quarantined = _write_quarantine(store, "fact_sales", sales.quarantine, load_time)
     tickets_quarantined = _write_quarantine(store, "fact_after_sales", tickets.quarantine, load_time)
     return [

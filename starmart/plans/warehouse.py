@@ -37,6 +37,7 @@ from starmart.functions.rules import (
     strip_trailing_blanks,
     upper_region,
     width_over,
+    with_trimmed,
 )
 from starmart.operators.keys import assign_keys, latest_versions, max_key
 from starmart.sources.tables import DIM_CUSTOMER, FACT_AFTER_SALES, FACT_SALES, TableStore, conform
@@ -97,17 +98,18 @@ def customer_candidates(customers_raw: DataFrame, addresses: DataFrame) -> DataF
 def typed_candidates(candidates: DataFrame) -> DataFrame:
     """Candidates with their dimension values and the reasons, if any, that
     keep them out of the dimension."""
-    typed = candidates.withColumns(
+    trimmed = with_trimmed(candidates, {"__created_t": "created_at", "__address_created_t": "address_created_at"})
+    typed = trimmed.withColumns(
         {
             "src_customer_id": parse_id("id"),
             "__dob": parse_birth_date("dob"),
             "__address": clean_address("address"),
             "__city": upper_region("city"),
             "__province": upper_region("province"),
-            "registration_date": parse_time("created_at"),
-            "address_updated_at": parse_time("address_created_at"),
+            "registration_date": parse_time("__created_t", trimmed=True),
+            "address_updated_at": parse_time("__address_created_t", trimmed=True),
         }
-    )
+    ).drop("__created_t", "__address_created_t")
     reasons = sorted_reasons(
         ("id_bad", F.col("src_customer_id").isNull()),
         ("name_null", F.col("name").isNull()),
@@ -125,12 +127,21 @@ def typed_candidates(candidates: DataFrame) -> DataFrame:
 def customer_quarantine(customers_raw: DataFrame, addresses: DataFrame) -> DataFrame:
     """Candidates the dimension load rejects, as stored, with every reason."""
     typed = typed_candidates(customer_candidates(customers_raw, addresses))
+    return quarantined_candidates(typed)
+
+
+def quarantined_candidates(typed: DataFrame) -> DataFrame:
+    """Typed candidates with at least one reason, as stored, with reasons."""
     return typed.where(F.size("reasons") > 0).select(*CANDIDATE_COLUMNS, "reasons")
 
 
 def accepted_versions(customers_raw: DataFrame, addresses: DataFrame) -> DataFrame:
     """Distinct accepted candidates as dimension attributes."""
-    typed = typed_candidates(customer_candidates(customers_raw, addresses))
+    return versions_of(typed_candidates(customer_candidates(customers_raw, addresses)))
+
+
+def versions_of(typed: DataFrame) -> DataFrame:
+    """Distinct accepted typed candidates as dimension attributes."""
     return (
         typed.where(F.size("reasons") == 0)
         .select(
@@ -153,10 +164,14 @@ def new_dimension_versions(
     dim: DataFrame,
     load_time: dt.datetime,
     start_key: int | None = None,
+    typed: DataFrame | None = None,
 ) -> DataFrame:
     """Accepted versions equal to no stored version (NULL equal to NULL),
-    keyed above the stored maximum in :data:`DIM_KEY_ORDER`."""
-    fresh = accepted_versions(customers_raw, addresses).subtract(dim.select(*DIM_ATTRIBUTES))
+    keyed above the stored maximum in :data:`DIM_KEY_ORDER`. ``typed`` may
+    pass already typed candidates to reuse."""
+    if typed is None:
+        typed = typed_candidates(customer_candidates(customers_raw, addresses))
+    fresh = versions_of(typed).subtract(dim.select(*DIM_ATTRIBUTES))
     start = max_key(dim, "customer_sk") if start_key is None else start_key
     keyed = assign_keys(fresh, "customer_sk", start, order_by=list(DIM_KEY_ORDER))
     return conform(keyed.withColumn("dw_inserted_at", load_time_literal(load_time)), DIM_CUSTOMER)
@@ -167,14 +182,15 @@ def new_dimension_versions(
 
 def typed_sales(sales_raw: DataFrame) -> DataFrame:
     """Staged sales with typed values and the reasons that reject them."""
-    typed = sales_raw.select(*SALES_COLUMNS).withColumns(
+    trimmed = with_trimmed(sales_raw.select(*SALES_COLUMNS), {"__created_t": "created_at"})
+    typed = trimmed.withColumns(
         {
             "customer_key": parse_id("customer_id"),
             "__invoice_date": parse_iso_date("invoice_date"),
             "__price": parse_price("price"),
-            "transaction_date": parse_time("created_at"),
+            "transaction_date": parse_time("__created_t", trimmed=True),
         }
-    )
+    ).drop("__created_t")
     reasons = sorted_reasons(
         ("vin_width", width_over("vin", VIN_WIDTH)),
         ("model_null", F.col("model").isNull()),
@@ -190,14 +206,15 @@ def typed_sales(sales_raw: DataFrame) -> DataFrame:
 
 def typed_tickets(after_sales_raw: DataFrame) -> DataFrame:
     """Staged service tickets with typed values and rejection reasons."""
-    typed = after_sales_raw.select(*TICKET_COLUMNS).withColumns(
+    trimmed = with_trimmed(after_sales_raw.select(*TICKET_COLUMNS), {"__created_t": "created_at"})
+    typed = trimmed.withColumns(
         {
             "customer_key": parse_id("customer_id"),
             "__service_date": parse_iso_date("service_date"),
             "__service_type": strip_trailing_blanks("service_type"),
-            "transaction_date": parse_time("created_at"),
+            "transaction_date": parse_time("__created_t", trimmed=True),
         }
-    )
+    ).drop("__created_t")
     reasons = sorted_reasons(
         ("ticket_width", width_over("service_ticket", TICKET_WIDTH)),
         ("vin_width", width_over("vin", VIN_WIDTH)),
@@ -264,7 +281,8 @@ def _ticket_values(matched: DataFrame) -> DataFrame:
 class FactLoad:
     """A planned fact load: the keyed rows to append, the quarantined rows
     of known customers (as staged, with reasons) and the staged rows whose
-    customer matched no dimension row."""
+    customer matched no dimension row. All three read one stored copy of the
+    typed staging rows, so the text rules run once per load."""
 
     rows: DataFrame
     quarantine: DataFrame
@@ -285,21 +303,29 @@ def _plan_fact_load(
 ) -> FactLoad:
     latest = latest_versions(dim)
     lookup = latest.withColumnRenamed("src_customer_id", "__src_id")
-    matched = typed.join(lookup, typed["customer_key"] == lookup["__src_id"], "inner")
-    matched = matched.withColumnRenamed("__src_id", "src_customer_id")
+    # Left join: rows of unknown customers stay, with a NULL key, so the
+    # dropped rows come from the same stored copy as the loaded ones.
+    looked_up = typed.join(lookup, typed["customer_key"] == lookup["__src_id"], "left")
+    looked_up = looked_up.withColumnRenamed("__src_id", "src_customer_id").checkpoint(eager=True)
+    known = F.col("customer_sk").isNotNull()
+    matched = looked_up.where(known)
     quarantine = matched.where(F.size("reasons") > 0).select(*raw_columns, "reasons")
+    dropped = looked_up.where(~known).select(*raw_columns)
     accepted = values(matched.where(F.size("reasons") == 0))
+    fresh_input = True
     if stored is not None:
         # Multiset difference on business columns with customers compared by
         # natural id: a rerun adds nothing, real repeats stay repeated, and a
         # new customer version does not make stored facts look new.
-        known = stored.join(dim.select("customer_sk", "src_customer_id"), "customer_sk")
-        extra = accepted.select(*business).exceptAll(known.select(*business))
+        seen = stored.join(dim.select("customer_sk", "src_customer_id"), "customer_sk")
+        extra = accepted.select(*business).exceptAll(seen.select(*business))
         accepted = extra.join(latest, "src_customer_id")
-    rows = accepted.withColumn("dw_inserted_at", load_time_literal(load_time))
-    keyed = assign_keys(conform(rows.withColumn(key, F.lit(None)), schema).drop(key), key, start_key)
-    dropped = typed.join(lookup, typed["customer_key"] == lookup["__src_id"], "left_anti")
-    return FactLoad(conform(keyed, schema), quarantine, dropped.select(*raw_columns))
+        fresh_input = False
+    rows = conform(
+        accepted.withColumns({"dw_inserted_at": load_time_literal(load_time), key: F.lit(None)}), schema
+    ).drop(key)
+    keyed = assign_keys(rows, key, start_key, materialize=not fresh_input)
+    return FactLoad(conform(keyed, schema), quarantine, dropped)
 
 
 def plan_sales_load(

@@ -126,9 +126,25 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A small table stored as one row group is read by one task, which would
+    then run every row-level rule alone. Such a scan is repartitioned over
+    the cores and cached: the cached relation also stops the optimizer from
+    pushing the rule filters back below the repartition into the single scan
+    task. Scans with enough splits, as large tables have, are left as they
+    are, so nothing is shuffled or cached at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores).cache()
+    return df
+
+
 def read_input(spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Read input table ``name`` stored as ``<folder>/<name>.parquet``."""
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    df = spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
     if schema is None:
         schema = {**STAGING_SCHEMAS, **WAREHOUSE_SCHEMAS, **MART_SCHEMAS}.get(name)
     return conform(df, schema) if schema is not None else df
