@@ -307,6 +307,25 @@ def ticket_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.ticket_quarantine(_t(spark, tables_dir, "after_sales_raw"), _t(spark, tables_dir, "dim_customer_prior"))
 
 
+def quarantine_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows each load would quarantine, per table and reason: customer and
+    address pairs for the dimension, sales and tickets of known customers for
+    the facts. A row with two reasons counts under both."""
+    customers = _t(spark, tables_dir, "customers_raw")
+    addresses = _t(spark, tables_dir, "customer_addresses")
+    dim = _t(spark, tables_dir, "dim_customer_prior")
+    parts = [
+        ("dim_customer", W.customer_quarantine(customers, addresses)),
+        ("fact_sales", W.sales_quarantine(_t(spark, tables_dir, "sales_raw"), dim)),
+        ("fact_after_sales", W.ticket_quarantine(_t(spark, tables_dir, "after_sales_raw"), dim)),
+    ]
+    out = None
+    for name, rows in parts:
+        reasons = rows.select(F.lit(name).alias("table_name"), F.explode("reasons").alias("reason"))
+        out = reasons if out is None else out.unionAll(reasons)
+    return out.groupBy("table_name", "reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
 # ------------------------------------------------------------------ checks
 
 

@@ -93,8 +93,10 @@ def load_warehouse(
     new_dim = new_dim.checkpoint(eager=True)
     dim_after = dim.unionByName(new_dim)
 
-    stored_sales = store.read("fact_sales", FACT_SALES) if store.exists("fact_sales") else None
-    stored_tickets = store.read("fact_after_sales", FACT_AFTER_SALES) if store.exists("fact_after_sales") else None
+    stored_sales = store.read("fact_sales", FACT_SALES, with_month=True) if store.exists("fact_sales") else None
+    stored_tickets = (
+        store.read("fact_after_sales", FACT_AFTER_SALES, with_month=True) if store.exists("fact_after_sales") else None
+    )
     sales = plan_sales_load(
         sales_raw, dim_after, stored_sales, load_time,
         max_key(stored_sales, "sales_sk") if stored_sales is not None else 0,

@@ -289,6 +289,29 @@ class FactLoad:
     dropped: DataFrame
 
 
+# Up to this many distinct months the month list is applied as a literal
+# partition filter; a calendar of months is small, so more only happens with
+# corrupt dates, and then a broadcast semi-join is used instead.
+MAX_LISTED_MONTHS = 1_200
+
+
+def _in_months(stored: DataFrame, incoming: DataFrame, date_column: str) -> DataFrame:
+    """Stored facts restricted to the months of ``incoming``.
+
+    ``stored`` carries its month partition column. The incoming months are
+    counted first; a bounded list becomes a literal filter on the partition
+    column, so only those months' files are read at all.
+    """
+    month = [c for c in stored.columns if c.endswith("_month")]
+    if not month:
+        return stored
+    months = incoming.select(F.trunc(date_column, "month").alias(month[0])).distinct()
+    if months.count() <= MAX_LISTED_MONTHS:
+        listed = [r[0] for r in months.collect()]
+        return stored.where(F.col(month[0]).isin(listed)).drop(month[0])
+    return stored.join(F.broadcast(months), month[0], "left_semi").drop(month[0])
+
+
 def _plan_fact_load(
     typed: DataFrame,
     raw_columns: tuple[str, ...],
@@ -300,6 +323,7 @@ def _plan_fact_load(
     stored: DataFrame | None,
     load_time: dt.datetime,
     start_key: int,
+    date_column: str,
 ) -> FactLoad:
     latest = latest_versions(dim)
     lookup = latest.withColumnRenamed("src_customer_id", "__src_id")
@@ -316,8 +340,11 @@ def _plan_fact_load(
     if stored is not None:
         # Multiset difference on business columns with customers compared by
         # natural id: a rerun adds nothing, real repeats stay repeated, and a
-        # new customer version does not make stored facts look new.
-        seen = stored.join(dim.select("customer_sk", "src_customer_id"), "customer_sk")
+        # new customer version does not make stored facts look new. Only the
+        # stored months that incoming rows fall in can hold copies of them.
+        seen = _in_months(stored, accepted, date_column).join(
+            dim.select("customer_sk", "src_customer_id"), "customer_sk"
+        )
         extra = accepted.select(*business).exceptAll(seen.select(*business))
         accepted = extra.join(latest, "src_customer_id")
         fresh_input = False
@@ -338,7 +365,7 @@ def plan_sales_load(
     """Plan a sales fact load keyed to the current versions of ``dim``."""
     return _plan_fact_load(
         typed_sales(sales_raw), SALES_COLUMNS, _sales_values, SALES_BUSINESS, "sales_sk",
-        FACT_SALES, dim, stored, load_time, start_key,
+        FACT_SALES, dim, stored, load_time, start_key, "invoice_date",
     )
 
 
@@ -352,7 +379,7 @@ def plan_ticket_load(
     """Plan a service fact load keyed to the current versions of ``dim``."""
     return _plan_fact_load(
         typed_tickets(after_sales_raw), TICKET_COLUMNS, _ticket_values, TICKET_BUSINESS,
-        "after_sales_sk", FACT_AFTER_SALES, dim, stored, load_time, start_key,
+        "after_sales_sk", FACT_AFTER_SALES, dim, stored, load_time, start_key, "service_date",
     )
 
 

@@ -178,6 +178,13 @@ def new_run_dir(spark: SparkSession, label: str = "run") -> str:
 # Partition column that labels each appended batch of an append-only table.
 BATCH_COLUMN = "load_batch"
 
+# Extra partition columns per table, derived from a date column: the facts are
+# split by month, so work that touches a few months reads only those.
+MONTH_PARTITIONS = {
+    "fact_sales": ("invoice_month", "invoice_date"),
+    "fact_after_sales": ("service_month", "service_date"),
+}
+
 
 class TableStore:
     """Parquet tables kept as folders under ``root``."""
@@ -223,14 +230,34 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return bool(self._versions(name)) or bool(self._batches(name))
 
-    def read(self, name: str, schema: T.StructType) -> DataFrame:
-        """The table's current rows, or an empty frame when it has none."""
+    def read(self, name: str, schema: T.StructType, with_month: bool = False) -> DataFrame:
+        """The table's current rows, or an empty frame when it has none.
+
+        ``with_month`` keeps the month partition column of a fact table, so
+        filters and semi-joins on it prune whole partitions.
+        """
         versions = self._versions(name)
+        month = MONTH_PARTITIONS.get(name) if with_month else None
         if versions:
             return conform(self.spark.read.schema(schema).parquet(f"{self.path(name)}/version={versions[-1]}"), schema)
         if self._batches(name):
-            return conform(self.spark.read.schema(schema).parquet(self.path(name)), schema)
-        return self.spark.createDataFrame([], schema)
+            df = self.spark.read.parquet(self.path(name))
+            cols = [df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]
+            return df.select(*cols, df[month[0]]) if month else df.select(*cols)
+        empty = self.spark.createDataFrame([], schema)
+        return empty.withColumn(month[0], F.lit(None).cast("date")) if month else empty
+
+    def current_location(self, name: str) -> str:
+        """The folder holding the table's current rows."""
+        versions = self._versions(name)
+        return f"{self.path(name)}/version={versions[-1]}" if versions else self.path(name)
+
+    def partition_columns(self, name: str) -> list[tuple[str, str]]:
+        """Partition columns of an append-only table, with their types."""
+        cols = [(BATCH_COLUMN, "string")]
+        if name in MONTH_PARTITIONS:
+            cols.append((MONTH_PARTITIONS[name][0], "date"))
+        return cols
 
     def append(self, name: str, df: DataFrame, batch: str | None = None) -> None:
         """Append rows as batch ``batch`` (a fresh label when omitted).
@@ -239,11 +266,16 @@ class TableStore:
         a retried or replayed write idempotent.
         """
         label = batch or uuid.uuid4().hex
+        parts = [BATCH_COLUMN]
+        out = df.withColumn(BATCH_COLUMN, F.lit(label))
+        if name in MONTH_PARTITIONS:
+            month, source = MONTH_PARTITIONS[name]
+            out = out.withColumn(month, F.trunc(source, "month"))
+            parts.append(month)
         (
-            df.withColumn(BATCH_COLUMN, F.lit(label))
-            .write.mode("overwrite")
+            out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COLUMN)
+            .partitionBy(*parts)
             .parquet(self.path(name))
         )
 

@@ -145,3 +145,15 @@ def test_priority_mart_upsert_keeps_name_and_takes_null_address(spark):
     groups = spark.createDataFrame([(d, "abc", 1, "New", None, 6, "MED"), (d, None, 2, "N2", "z", 3, "LOW")], schema)
     got = {tuple(r) for r in M.upsert_priority_mart(stored, groups).mart.collect()}
     assert got == {(d, "ABC", 1, "Old", None, 6, "MED"), (d, None, 2, "N", "z", 3, "LOW")}
+
+
+def test_catalog_layers_name_the_stored_tables(spark, golden):
+    from starmart.sources.catalog import create_layers
+
+    store, _ = golden
+    names = create_layers(spark, store)
+    assert "datamart.mart_sales_monthly" in names and "datawarehouse.fact_sales" in names
+    assert spark.table("datamart.mart_sales_monthly").count() == store.read("mart_sales_monthly", MART_SALES).count()
+    assert spark.sql("SELECT count(*) FROM datawarehouse.fact_sales").first()[0] == store.read(
+        "fact_sales", FACT_SALES
+    ).count()
