@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters a blank value may consist of: space, tab, line ends, no-break space.
-BLANK_PATTERN = r"^[ \t\n\r\f\u000b\u00a0]*$"
+BLANK_PATTERN = r"^[ \t\n\r\u00a0]*$"
 
 
 def null_violations(df: DataFrame, required: Sequence[str], keep: Sequence[str] | None = None) -> DataFrame:

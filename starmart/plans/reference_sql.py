@@ -11,6 +11,9 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 
+# The load time the jobs stamp on written rows.
+LOAD_TIME_TEXT = "2027-01-10 01:00:00"
+
 # Jobs whose statement lives in ``sql/<name>.sql`` as is.
 DIRECT = (
     "parse_timestamps",
@@ -34,6 +37,9 @@ DIRECT = (
     "sales_key_lookup_latest",
     "service_key_lookup",
     "canonical_model_names",
+    "surrogate_keys",
+    "cast_to_schema",
+    "staging_profile",
 )
 
 _CLASS = """CASE WHEN price BETWEEN 100000000 AND 250000000 THEN 'LOW'
@@ -59,4 +65,67 @@ def reference_sql() -> dict[str, str]:
     out["sales_sum_by_day"] = _revenue("invoice_date")
     out["sales_sum_by_month"] = _revenue("CAST(date_trunc('month', invoice_date) AS DATE)")
     out["check_enum"] = f"SELECT * FROM ({_revenue('invoice_date')}) WHERE class NOT IN ('LOW', 'MEDIUM', 'HIGH')"
+    tickets = read_sql("loaded_tickets")
+    out["service_count"] = f"""WITH loaded AS ({tickets})
+SELECT service_date AS periode, min(vin) AS vin, src_customer_id, count(service_ticket) AS count_service
+FROM loaded
+GROUP BY service_date, lower(strip_accents(vin)), src_customer_id"""
+    out["service_count_by_customer"] = f"""WITH loaded AS ({tickets})
+SELECT src_customer_id, count(service_ticket) AS count_service,
+       CASE WHEN count(service_ticket) > 10 THEN 'HIGH'
+            WHEN count(service_ticket) >= 5 THEN 'MED' ELSE 'LOW' END AS priority
+FROM loaded
+GROUP BY src_customer_id"""
+    out["reconcile_mart_totals"] = f"""WITH loaded AS ({read_sql("loaded_sales")}),
+facts AS (
+    SELECT CAST(date_trunc('month', invoice_date) AS DATE) AS periode, CAST(sum(price) AS BIGINT) AS fact_total
+    FROM loaded GROUP BY 1
+), marts AS (
+    SELECT CAST(date_trunc('month', periode) AS DATE) AS periode,
+           CAST(coalesce(sum(total) FILTER (WHERE class <> 'UNDEFINED'), 0) AS BIGINT) AS mart_total,
+           CAST(coalesce(sum(total) FILTER (WHERE class = 'UNDEFINED'), 0) AS BIGINT) AS undefined_total
+    FROM ({_revenue('invoice_date')}) GROUP BY 1
+)
+SELECT facts.periode, fact_total, mart_total, undefined_total, fact_total = mart_total + undefined_total AS balanced
+FROM facts JOIN marts USING (periode)"""
+    typed = read_sql("typed_candidates")
+    out["customer_quarantine"] = f"""SELECT id, name, dob, created_at, address_id, address, city, province,
+       address_created_at, reasons
+FROM ({typed}) WHERE len(reasons) > 0"""
+    out["sales_quarantine"] = f"SELECT * FROM ({read_sql('typed_sales')}) WHERE len(reasons) > 0"
+    out["ticket_quarantine"] = f"SELECT * FROM ({read_sql('typed_tickets')}) WHERE len(reasons) > 0"
+    out["dimension_history"] = f"""WITH accepted AS (
+    SELECT DISTINCT src_customer_id, name, dob_date AS dob, address_clean AS address, city_upper AS city,
+           province_upper AS province, registration_date, address_updated_at
+    FROM ({typed}) WHERE len(reasons) = 0
+), fresh AS (
+    SELECT * FROM accepted
+    EXCEPT
+    SELECT src_customer_id, name, dob, address, city, province, registration_date, address_updated_at
+    FROM dim_customer_prior
+)
+SELECT (SELECT coalesce(max(customer_sk), 0) FROM dim_customer_prior)
+       + row_number() OVER (ORDER BY src_customer_id NULLS FIRST, address_updated_at NULLS FIRST,
+                                     name NULLS FIRST, dob NULLS FIRST, address NULLS FIRST, city NULLS FIRST,
+                                     province NULLS FIRST, registration_date NULLS FIRST) AS customer_sk,
+       src_customer_id, name, dob, address, city, province, registration_date, address_updated_at,
+       TIMESTAMP '{LOAD_TIME_TEXT}' AS dw_inserted_at
+FROM fresh"""
+    out["load_dim_customer"] = f"""SELECT * FROM dim_customer_prior
+UNION ALL
+SELECT * FROM ({out["dimension_history"]})"""
+    out["stale_current_addresses"] = f"""WITH dim AS ({out["load_dim_customer"]}),
+cur AS (
+    SELECT src_customer_id, arg_max(customer_sk, customer_sk) AS current_sk,
+           arg_max_null(address_updated_at, customer_sk) AS current_updated_at
+    FROM dim GROUP BY 1
+), newest AS (
+    SELECT src_customer_id, arg_max(customer_sk, (address_updated_at, customer_sk)) AS newest_sk,
+           max(address_updated_at) AS newest_updated_at
+    FROM dim WHERE address_updated_at IS NOT NULL GROUP BY 1
+)
+SELECT cur.src_customer_id, current_sk, current_updated_at, newest_sk, newest_updated_at
+FROM cur JOIN newest USING (src_customer_id)
+WHERE newest_sk <> current_sk
+  AND (current_updated_at IS NULL OR current_updated_at < newest_updated_at)"""
     return out

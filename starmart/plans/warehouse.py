@@ -73,7 +73,9 @@ TICKET_COLUMNS = (
 
 
 def load_time_literal(load_time: dt.datetime) -> Column:
-    return F.lit(load_time).cast("timestamp_ntz")
+    """The load time as a wall-clock ``timestamp_ntz`` literal, independent
+    of the session and process time zones."""
+    return F.lit(load_time.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
 # ---------------------------------------------------------------- customers
