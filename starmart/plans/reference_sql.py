@@ -128,4 +128,36 @@ SELECT cur.src_customer_id, current_sk, current_updated_at, newest_sk, newest_up
 FROM cur JOIN newest USING (src_customer_id)
 WHERE newest_sk <> current_sk
   AND (current_updated_at IS NULL OR current_updated_at < newest_updated_at)"""
+    out["build_sales_mart"] = f"""WITH n AS (
+    SELECT *, lower(strip_accents(model)) AS mk, true AS present
+    FROM ({_revenue('invoice_date')}) WHERE class IN ('LOW', 'MEDIUM', 'HIGH')
+), s AS (
+    SELECT *, lower(strip_accents(model)) AS mk, true AS present FROM mart_sales_prior
+)
+SELECT coalesce(s.periode, n.periode) AS periode, coalesce(s.class, n.class) AS class,
+       CASE WHEN s.present THEN s.model ELSE n.model END AS model,
+       CASE WHEN n.present THEN n.total ELSE s.total END AS total
+FROM s FULL OUTER JOIN n ON s.periode = n.periode AND s.class = n.class AND s.mk = n.mk"""
+    out["build_priority_mart"] = f"""WITH counts AS ({out["service_count"]}),
+profile AS (
+    SELECT src_customer_id, arg_max_null(name, customer_sk) AS customer_name,
+           arg_max_null(address, customer_sk) AS address
+    FROM dim_customer_prior GROUP BY 1
+), n AS (
+    SELECT c.periode, c.vin, c.src_customer_id, p.customer_name, p.address, c.count_service,
+           CASE WHEN c.count_service > 10 THEN 'HIGH' WHEN c.count_service >= 5 THEN 'MED' ELSE 'LOW' END AS priority,
+           lower(strip_accents(c.vin)) AS vk, true AS present
+    FROM counts c JOIN profile p USING (src_customer_id)
+), s AS (
+    SELECT *, lower(strip_accents(vin)) AS vk, true AS present FROM mart_priority_prior
+)
+SELECT coalesce(s.periode, n.periode) AS periode,
+       CASE WHEN s.present THEN s.vin ELSE n.vin END AS vin,
+       coalesce(s.src_customer_id, n.src_customer_id) AS src_customer_id,
+       CASE WHEN s.present THEN s.customer_name ELSE n.customer_name END AS customer_name,
+       CASE WHEN n.present THEN n.address ELSE s.address END AS address,
+       CASE WHEN n.present THEN n.count_service ELSE s.count_service END AS count_service,
+       CASE WHEN n.present THEN n.priority ELSE s.priority END AS priority
+FROM s FULL OUTER JOIN n
+  ON s.periode = n.periode AND s.vk IS NOT DISTINCT FROM n.vk AND s.src_customer_id = n.src_customer_id"""
     return out
