@@ -68,9 +68,10 @@ class ConstraintError(ValueError):
 
 
 def enforce(df: DataFrame, name: str, required: Sequence[str] = (), limits: Mapping[str, int] | None = None,
-            key: str | None = None, allowed: Mapping[str, Sequence[str]] | None = None) -> None:
+            key: str | None = None, allowed: Mapping[str, Sequence[str]] | None = None) -> int:
     """Check NOT NULL, widths, a unique non-NULL key and label sets in one
-    aggregation over ``df``; raise :class:`ConstraintError` on any breach."""
+    aggregation over ``df``; raise :class:`ConstraintError` on any breach.
+    Returns the number of rows checked."""
     limits = limits or {}
     allowed = allowed or {}
     aggs: list[Column] = [F.count(F.when(F.col(c).isNull(), 1)).alias(f"null:{c}") for c in required]
@@ -82,12 +83,12 @@ def enforce(df: DataFrame, name: str, required: Sequence[str] = (), limits: Mapp
     if key is not None:
         aggs += [F.count(F.when(F.col(key).isNull(), 1)).alias(f"null:{key}"),
                  (F.count(F.col(key)) - F.count_distinct(F.col(key))).alias(f"duplicate:{key}")]
-    if not aggs:
-        return
-    row = df.agg(*aggs).first().asDict()
+    row = df.agg(F.count(F.lit(1)).alias("__rows"), *aggs).first().asDict()
+    rows = row.pop("__rows")
     broken = {k: v for k, v in row.items() if v}
     if broken:
         raise ConstraintError(f"{name}: {broken}")
+    return rows
 
 
 def profile_columns(df: DataFrame, table_name: str) -> DataFrame:

@@ -14,11 +14,11 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.rules import PRICE_CLASSES, PRIORITIES
-from starmart.operators.checks import enforce, orphan_rows
+from starmart.operators.checks import ConstraintError, enforce, orphan_rows
 from starmart.operators.keys import max_key
 from starmart.plans.ingest import ingest_latest_drop
 from starmart.plans.marts import (
@@ -108,13 +108,13 @@ def load_warehouse(
 
     sales.rows = sales.rows.checkpoint(eager=True)
     tickets.rows = tickets.rows.checkpoint(eager=True)
-    enforce(new_dim, "dim_customer", required=("src_customer_id", "name"), key="customer_sk",
+    dim_added = enforce(new_dim, "dim_customer", required=("src_customer_id", "name"), key="customer_sk",
             limits={"name": NAME_WIDTH, "address": ADDRESS_WIDTH, "city": REGION_WIDTH,
                     "province": REGION_WIDTH})
-    enforce(sales.rows, "fact_sales", key="sales_sk",
+    sales_added = enforce(sales.rows, "fact_sales", key="sales_sk",
             required=("customer_sk", "model", "invoice_date", "price", "dw_inserted_at"),
             limits={"vin": VIN_WIDTH, "model": MODEL_WIDTH})
-    enforce(tickets.rows, "fact_after_sales", key="after_sales_sk",
+    tickets_added = enforce(tickets.rows, "fact_after_sales", key="after_sales_sk",
             required=("customer_sk", "model", "service_date", "service_type", "dw_inserted_at"),
             limits={"service_ticket": TICKET_WIDTH, "vin": VIN_WIDTH, "model": MODEL_WIDTH,
                     "service_type": SERVICE_TYPE_WIDTH})
@@ -122,13 +122,8 @@ def load_warehouse(
     for name, rows in (("fact_sales", sales.rows), ("fact_after_sales", tickets.rows)):
         orphans = orphan_rows(rows, F.col("customer_sk"), keys, "customer_sk").limit(1).count()
         if orphans:
-            from starmart.operators.checks import ConstraintError
-
             raise ConstraintError(f"{name}: customer_sk not in dim_customer")
 
-    dim_added = new_dim.count()
-    sales_added = sales.rows.count()
-    tickets_added = tickets.rows.count()
     if dim_added:
         store.append("dim_customer", new_dim)
     if sales_added or not store.exists("fact_sales"):
@@ -221,9 +216,3 @@ def run_elt(store: TableStore, drop_files: DataFrame, staging: Staging, load_tim
         "mart_customer_priority": MART_PRIORITY,
     }
     return {name: store.read(name, schema).count() for name, schema in schemas.items()}
-
-
-def seed_store(spark: SparkSession, store: TableStore, tables: dict[str, DataFrame]) -> None:
-    """Create the store's tables from existing data (first run only)."""
-    for name, df in tables.items():
-        store.seed(name, df, versioned=name.startswith("mart_"))

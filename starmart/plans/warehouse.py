@@ -40,7 +40,7 @@ from starmart.functions.rules import (
     with_trimmed,
 )
 from starmart.operators.keys import assign_keys, latest_versions, max_key
-from starmart.sources.tables import DIM_CUSTOMER, FACT_AFTER_SALES, FACT_SALES, TableStore, conform
+from starmart.sources.tables import DIM_CUSTOMER, FACT_AFTER_SALES, FACT_SALES, conform
 
 # Column widths of the warehouse tables, in Unicode code points.
 NAME_WIDTH = 100

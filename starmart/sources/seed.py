@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.sources.tables import CUSTOMERS_RAW, SALES_RAW, AFTER_SALES_RAW, conform
+from starmart.sources.tables import AFTER_SALES_RAW, CUSTOMERS_RAW, SALES_RAW
 
 # Seed customers: id, name, dob, created_at; three birth date shapes, the
 # 1900-01-01 placeholder and a NULL.
