@@ -162,12 +162,26 @@ def parse_price(c: Column | str, thousands_mark: str = ".") -> Column:
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
 
 
+def abbreviate_street(c: Column | str) -> Column:
+    """Replace each ``Jalan`` (exact case, also inside longer words) by ``Jl``."""
+    return F.replace(_col(c), F.lit(STREET_WORD), F.lit(STREET_ABBREVIATION))
+
+
+def strip_punctuation(c: Column | str) -> Column:
+    """Delete every character but ASCII letters, digits and the space."""
+    return F.regexp_replace(_col(c), "[^a-zA-Z0-9 ]", "")
+
+
 def clean_address(c: Column | str) -> Column:
     """The address rule: ``Jalan`` (exact case, also inside words) becomes
     ``Jl``, every character but ASCII letters, digits and the space is
     deleted, and letters are lower-cased. No trimming."""
-    shortened = F.replace(_col(c), F.lit(STREET_WORD), F.lit(STREET_ABBREVIATION))
-    return F.lower(F.regexp_replace(shortened, "[^a-zA-Z0-9 ]", ""))
+    return F.lower(strip_punctuation(abbreviate_street(c)))
+
+
+def iso_date_text(c: Column | str) -> Column:
+    """A date as ``yyyy-MM-dd`` text, for exports that want text dates."""
+    return F.date_format(_col(c), "yyyy-MM-dd")
 
 
 def upper_region(c: Column | str) -> Column:
