@@ -83,7 +83,11 @@ def load_time_literal(load_time: dt.datetime) -> Column:
 
 def customer_candidates(customers_raw: DataFrame, addresses: DataFrame) -> DataFrame:
     """Each staged customer paired with each of its address records, matched
-    as exact text; customers without one are kept with NULL address columns."""
+    as exact text; customers without one are kept with NULL address columns.
+
+    Customers with a NULL id can match nothing, so they bypass the join: in
+    a left join they would all hash to one reducer, however many they are.
+    """
     c = customers_raw.select("id", "name", "dob", "created_at")
     a = addresses.select(
         F.col("id").alias("address_id"),
@@ -93,8 +97,13 @@ def customer_candidates(customers_raw: DataFrame, addresses: DataFrame) -> DataF
         "province",
         F.col("created_at").alias("address_created_at"),
     )
-    joined = c.join(a, c["id"] == a["__customer_id"], "left")
-    return joined.select(*CANDIDATE_COLUMNS)
+    keyed = c.where(F.col("id").isNotNull())
+    joined = keyed.join(a, keyed["id"] == a["__customer_id"], "left").select(*CANDIDATE_COLUMNS)
+    unkeyed = c.where(F.col("id").isNull()).select(
+        "id", "name", "dob", "created_at",
+        *[F.lit(None).cast("string").alias(n) for n in CANDIDATE_COLUMNS[4:]],
+    )
+    return joined.unionByName(unkeyed)
 
 
 def typed_candidates(candidates: DataFrame) -> DataFrame:
@@ -330,9 +339,17 @@ def _plan_fact_load(
     latest = latest_versions(dim)
     lookup = latest.withColumnRenamed("src_customer_id", "__src_id")
     # Left join: rows of unknown customers stay, with a NULL key, so the
-    # dropped rows come from the same stored copy as the loaded ones.
-    looked_up = typed.join(lookup, typed["customer_key"] == lookup["__src_id"], "left")
-    looked_up = looked_up.withColumnRenamed("__src_id", "src_customer_id").checkpoint(eager=True)
+    # dropped rows come from the same stored copy as the loaded ones. Rows
+    # whose id is NULL or unreadable skip the join instead of all hashing to
+    # one reducer.
+    readable = typed.where(F.col("customer_key").isNotNull())
+    looked_up = readable.join(lookup, readable["customer_key"] == lookup["__src_id"], "left").drop("__src_id")
+    unreadable = typed.where(F.col("customer_key").isNull()).withColumn(
+        "customer_sk", F.lit(None).cast("bigint")
+    )
+    looked_up = looked_up.unionByName(unreadable).withColumn(
+        "src_customer_id", F.when(F.col("customer_sk").isNotNull(), F.col("customer_key"))
+    ).checkpoint(eager=True)
     known = F.col("customer_sk").isNotNull()
     matched = looked_up.where(known)
     quarantine = matched.where(F.size("reasons") > 0).select(*raw_columns, "reasons")
