@@ -22,6 +22,7 @@ from starmart.operators.checks import ConstraintError, enforce, orphan_rows
 from starmart.operators.keys import max_key
 from starmart.plans.ingest import ingest_latest_drop
 from starmart.plans.marts import (
+    change_counts,
     defined_groups,
     priority_groups,
     sales_revenue,
@@ -159,8 +160,9 @@ def refresh_sales_mart(
     enforce(defined_groups(revenue), "mart_sales_monthly", allowed={"class": PRICE_CLASSES})
     quarantined = _write_quarantine(store, "mart_sales_monthly", undefined_groups(revenue), load_time)
     result = upsert_sales_mart(store.read("mart_sales_monthly", MART_SALES), defined_groups(revenue))
-    counts = result.counts.first()
-    store.replace("mart_sales_monthly", result.mart)
+    flagged = result.flagged.checkpoint(eager=True)
+    counts = change_counts(flagged).first()
+    store.replace("mart_sales_monthly", flagged.drop("__state"))
     return MartReport("mart_sales_monthly", counts["inserted"], counts["updated"], counts["kept"], quarantined)
 
 
@@ -170,8 +172,9 @@ def refresh_priority_mart(store: TableStore, facts: DataFrame, dim: DataFrame) -
     groups = priority_groups(facts, dim).checkpoint(eager=True)
     enforce(groups, "mart_customer_priority", allowed={"priority": PRIORITIES})
     result = upsert_priority_mart(store.read("mart_customer_priority", MART_PRIORITY), groups)
-    counts = result.counts.first()
-    store.replace("mart_customer_priority", result.mart)
+    flagged = result.flagged.checkpoint(eager=True)
+    counts = change_counts(flagged).first()
+    store.replace("mart_customer_priority", flagged.drop("__state"))
     return MartReport("mart_customer_priority", counts["inserted"], counts["updated"], counts["kept"], 0)
 
 

@@ -270,7 +270,10 @@ class TableStore:
         out = df.withColumn(BATCH_COLUMN, F.lit(label))
         if name in MONTH_PARTITIONS:
             month, source = MONTH_PARTITIONS[name]
-            out = out.withColumn(month, F.trunc(source, "month"))
+            # Rebalance on the month first: adaptive execution then sizes the
+            # write tasks, so each month gets a few full files rather than a
+            # small file from every task.
+            out = out.withColumn(month, F.trunc(source, "month")).hint("rebalance", month)
             parts.append(month)
         (
             out.write.mode("overwrite")
