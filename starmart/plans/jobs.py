@@ -234,11 +234,7 @@ def load_dim_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     rejected candidates. Returns the dimension after the load."""
     store = _fresh_store(spark, "dim")
     store.seed("dim_customer", _t(spark, tables_dir, "dim_customer_prior"))
-    customers = _t(spark, tables_dir, "customers_raw")
-    addresses = _t(spark, tables_dir, "customer_addresses")
-    new = W.new_dimension_versions(customers, addresses, store.read("dim_customer", DIM_CUSTOMER), LOAD_TIME)
-    store.append("dim_customer", new)
-    P._write_quarantine(store, "dim_customer", W.customer_quarantine(customers, addresses), LOAD_TIME)
+    P.load_dimension(store, _t(spark, tables_dir, "customers_raw"), _t(spark, tables_dir, "customer_addresses"), LOAD_TIME)
     return store.read("dim_customer", DIM_CUSTOMER)
 
 
@@ -283,7 +279,7 @@ def _fact_load(spark: SparkSession, tables_dir: str, which: str) -> DataFrame:
         plan = W.plan_ticket_load(_t(spark, tables_dir, "after_sales_raw"), dim, None, LOAD_TIME)
         schema = FACT_AFTER_SALES
     store.append(which, plan.rows)
-    P._write_quarantine(store, which, plan.quarantine, LOAD_TIME)
+    P.write_quarantine(store, which, plan.quarantine, LOAD_TIME)
     return store.read(which, schema)
 
 

@@ -56,7 +56,7 @@ from starmart.sources.tables import (
 )
 
 
-def _write_quarantine(store: TableStore, name: str, rows: DataFrame, load_time: dt.datetime) -> int:
+def write_quarantine(store: TableStore, name: str, rows: DataFrame, load_time: dt.datetime) -> int:
     """Store quarantined rows under their load time; a rerun of the same
     load replaces its own partition instead of adding to it."""
     stamped = rows.withColumn("load_time", F.lit(load_time.strftime("%Y%m%dT%H%M%S")))
@@ -69,6 +69,40 @@ def _write_quarantine(store: TableStore, name: str, rows: DataFrame, load_time:
     return rows.count()
 
 
+@dataclass
+class DimensionLoad:
+    """New dimension versions (stored, keyed) and the typed candidates they
+    came from (stored), so the quarantine reads the same copy."""
+
+    new_versions: DataFrame
+    candidates: DataFrame
+
+
+def plan_dimension_load(
+    dim: DataFrame, customers_raw: DataFrame, addresses: DataFrame, load_time: dt.datetime
+) -> DimensionLoad:
+    """Type the candidates once and key the versions new to ``dim``."""
+    candidates = typed_candidates(customer_candidates(customers_raw, addresses)).checkpoint(eager=True)
+    new_dim = new_dimension_versions(customers_raw, addresses, dim, load_time, typed=candidates)
+    return DimensionLoad(new_dim.checkpoint(eager=True), candidates)
+
+
+def load_dimension(
+    store: TableStore, customers_raw: DataFrame, addresses: DataFrame, load_time: dt.datetime,
+    batch: str | None = None,
+) -> tuple[int, int]:
+    """Append new customer versions to the stored dimension and quarantine
+    rejected candidates; returns (versions added, candidates quarantined)."""
+    plan = plan_dimension_load(store.read("dim_customer", DIM_CUSTOMER), customers_raw, addresses, load_time)
+    added = enforce(plan.new_versions, "dim_customer", required=("src_customer_id", "name"), key="customer_sk",
+                    limits={"name": NAME_WIDTH, "address": ADDRESS_WIDTH, "city": REGION_WIDTH,
+                            "province": REGION_WIDTH})
+    if added:
+        store.append("dim_customer", plan.new_versions, batch=batch)
+    quarantined = write_quarantine(store, "dim_customer", quarantined_candidates(plan.candidates), load_time)
+    return added, quarantined
+
+
 @dataclass
 class TableReport:
     table_name: str
@@ -88,10 +122,8 @@ def load_warehouse(
     """Load the dimension, then both facts against the freshly loaded
     dimension; check every output before the first write."""
     dim = store.read("dim_customer", DIM_CUSTOMER)
-    # Type the candidates once; versions and quarantine both read this copy.
-    candidates = typed_candidates(customer_candidates(customers_raw, addresses)).checkpoint(eager=True)
-    new_dim = new_dimension_versions(customers_raw, addresses, dim, load_time, typed=candidates)
-    new_dim = new_dim.checkpoint(eager=True)
+    dimension = plan_dimension_load(dim, customers_raw, addresses, load_time)
+    new_dim, candidates = dimension.new_versions, dimension.candidates
     dim_after = dim.unionByName(new_dim)
 
     stored_sales = store.read("fact_sales", FACT_SALES, with_month=True) if store.exists("fact_sales") else None
@@ -132,9 +164,9 @@ def load_warehouse(
     if tickets_added or not store.exists("fact_after_sales"):
         store.append("fact_after_sales", tickets.rows)
 
-    dim_quarantined = _write_quarantine(store, "dim_customer", quarantined_candidates(candidates), load_time)
-    sales_quarantined = _write_quarantine(store, "fact_sales", sales.quarantine, load_time)
-    tickets_quarantined = _write_quarantine(store, "fact_after_sales", tickets.quarantine, load_time)
+    dim_quarantined = write_quarantine(store, "dim_customer", quarantined_candidates(candidates), load_time)
+    sales_quarantined = write_quarantine(store, "fact_sales", sales.quarantine, load_time)
+    tickets_quarantined = write_quarantine(store, "fact_after_sales", tickets.quarantine, load_time)
     return [
         TableReport("dim_customer", dim_added, dim_quarantined, 0),
         TableReport("fact_sales", sales_added, sales_quarantined, sales.dropped.count()),
@@ -158,7 +190,7 @@ def refresh_sales_mart(
     upsert the rest into the revenue mart."""
     revenue = sales_revenue(facts, grain).checkpoint(eager=True)
     enforce(defined_groups(revenue), "mart_sales_monthly", allowed={"class": PRICE_CLASSES})
-    quarantined = _write_quarantine(store, "mart_sales_monthly", undefined_groups(revenue), load_time)
+    quarantined = write_quarantine(store, "mart_sales_monthly", undefined_groups(revenue), load_time)
     result = upsert_sales_mart(store.read("mart_sales_monthly", MART_SALES), defined_groups(revenue))
     flagged = result.flagged.checkpoint(eager=True)
     counts = change_counts(flagged).first()

@@ -26,14 +26,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.plans.warehouse import customer_quarantine, new_dimension_versions
+from starmart.plans.pipeline import load_dimension
 from starmart.sources.drops import (
     ADDRESS_COLUMNS,
     DROP_FILE_PATTERN,
     candidate_files,
     records_with_verdicts,
 )
-from starmart.sources.tables import CUSTOMER_ADDRESSES, DIM_CUSTOMER, TableStore, conform
+from starmart.sources.tables import CUSTOMER_ADDRESSES, TableStore, conform
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -109,18 +109,13 @@ def start_incremental_ingest(
     return _run(drop_stream(spark, drop_folder), handle, checkpoint, available_now, name)
 
 
-def refresh_dimension(
-    store: TableStore, customers_raw: DataFrame, arrived: DataFrame, step_time, label: str
-) -> None:
+def refresh_dimension(store: TableStore, customers_raw: DataFrame, step_time, label: str) -> None:
     """Load new customer versions from the current staging into the stored
-    dimension (rows stamped ``step_time``) and quarantine the rejected
-    candidates among the records that just ``arrived``."""
+    dimension, rows stamped ``step_time``, and quarantine the rejected
+    candidates. The versions are appended under ``label``, so a replayed
+    step rewrites its own rows."""
     staged = store.read("customer_addresses", CUSTOMER_ADDRESSES)
-    dim = store.read("dim_customer", DIM_CUSTOMER)
-    new = new_dimension_versions(customers_raw, staged, dim, step_time)
-    if not new.isEmpty():
-        store.append("dim_customer", new, batch=label)
-    store.append("customer_quarantine", customer_quarantine(customers_raw, arrived), batch=label)
+    load_dimension(store, customers_raw, staged, step_time, batch=label)
 
 
 def start_dimension_refresh(
@@ -152,6 +147,6 @@ def start_dimension_refresh(
             label = _label(checkpoint, batch_id, step)
             rows = conform(records.where(F.col("path") == row["path"]), CUSTOMER_ADDRESSES)
             store.append("customer_addresses", rows, batch=label)
-            refresh_dimension(store, customers_raw, rows, row["modified_at"], label)
+            refresh_dimension(store, customers_raw, row["modified_at"], label)
 
     return _run(drop_stream(spark, drop_folder), handle, checkpoint, available_now, name)
