@@ -48,3 +48,34 @@ def test_restart_takes_only_new_files(spark):
     assert ids == ["1", "1", "2", "4"]
     rejected = [r["path"] for r in spark.read.parquet(store.path("rejected_drops")).collect()]
     assert len(rejected) == 1 and rejected[0].endswith("customer_address_20260103.csv")
+
+
+def test_dimension_refresh_adds_a_version_per_changed_address(spark):
+    from starmart.sources.tables import DIM_CUSTOMER
+    from starmart.streaming.ingest import start_dimension_refresh
+
+    root = tempfile.mkdtemp(prefix="starmart-refresh-")
+    folder, checkpoint = f"{root}/drops", f"{root}/checkpoint"
+    store = TableStore(spark, f"{root}/warehouse")
+    customers = spark.createDataFrame(
+        [("1", "Adi", "1990-01-02", "2025-01-01 00:00:00"), ("2", "Bayu", None, "2025-01-01 00:00:00")],
+        "id string, name string, dob string, created_at string",
+    )
+    store.seed("customer_addresses", spark.createDataFrame([], CUSTOMER_ADDRESSES))
+    store.seed("dim_customer", spark.createDataFrame([], DIM_CUSTOMER))
+    # Written first but modified later: it must be the second step.
+    _drop(folder, "customer_address_20260101.csv", ["2,1,Jalan Dua,Kota,Prov,2026-01-02 00:00:00\n"], 1_700_000_500)
+    _drop(folder, "customer_address_20260102.csv", ["1,1,Jalan Satu,Kota,Prov,2026-01-01 00:00:00\n"], 1_700_000_000)
+
+    def run():
+        query = start_dimension_refresh(spark, folder, store, customers, checkpoint)
+        query.awaitTermination()
+        assert query.exception() is None
+
+    run()
+    dim = sorted((r.customer_sk, r.src_customer_id, r.address) for r in store.read("dim_customer", DIM_CUSTOMER).collect())
+    # Step 1 loads both customers with the first file's address; step 2 adds
+    # customer 1's second address as a new version with a higher key.
+    assert dim == [(1, 1, "jl satu"), (2, 2, None), (3, 1, "jl dua")]
+    run()
+    assert store.read("dim_customer", DIM_CUSTOMER).count() == 3
