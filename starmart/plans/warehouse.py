@@ -39,6 +39,7 @@ from starmart.functions.rules import (
     width_over,
     with_trimmed,
 )
+from starmart.operators.joins import lookup_join
 from starmart.operators.keys import assign_keys, latest_versions, max_key
 from starmart.sources.tables import DIM_CUSTOMER, FACT_AFTER_SALES, FACT_SALES, conform
 
@@ -245,7 +246,7 @@ def key_to_latest(typed: DataFrame, dim: DataFrame, id_col: str = "customer_key"
     NULL, unreadable or unknown drop out. Adds ``customer_sk`` and
     ``src_customer_id``."""
     latest = latest_versions(dim).withColumnRenamed("src_customer_id", "__src_id")
-    joined = typed.join(latest, typed[id_col] == latest["__src_id"], "inner")
+    joined = lookup_join(typed, latest, id_col, "__src_id", "inner")
     return joined.withColumnRenamed("__src_id", "src_customer_id")
 
 
@@ -343,7 +344,7 @@ def _plan_fact_load(
     # whose id is NULL or unreadable skip the join instead of all hashing to
     # one reducer.
     readable = typed.where(F.col("customer_key").isNotNull())
-    looked_up = readable.join(lookup, readable["customer_key"] == lookup["__src_id"], "left").drop("__src_id")
+    looked_up = lookup_join(readable, lookup, "customer_key", "__src_id", "left").drop("__src_id")
     unreadable = typed.where(F.col("customer_key").isNull()).withColumn(
         "customer_sk", F.lit(None).cast("bigint")
     )
