@@ -23,20 +23,14 @@ SAMPLE_SEED = 17
 def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE, fraction: float = SAMPLE_FRACTION) -> list:
     """Non-NULL keys holding at least ``share`` of a sample of ``df``'s rows.
 
-    At most ``1 / share`` keys qualify, so the list is small by construction.
-    Small inputs are read whole rather than sampled.
+    One pass of Spark's frequent-items sketch over a sample of the key
+    column; it may add a few keys below ``share`` (harmless: they only take
+    the broadcast path) but returns at most ``1 / share`` keys, so the list
+    is small by construction.
     """
-    keys = df.select(key).where(F.col(key).isNotNull())
-    sample = keys.sample(fraction=fraction, seed=SAMPLE_SEED)
-    total = sample.count()
-    if total < 1000:
-        sample, total = keys, keys.count()
-    if total == 0:
-        return []
-    counted = sample.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    limit = int(1 / share)
-    rows = counted.where(F.col("__n") >= share * total).orderBy(F.desc("__n")).limit(limit).collect()
-    return [r[0] for r in rows]
+    keys = df.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=SAMPLE_SEED)
+    found = keys.stat.freqItems([key], support=share).first()
+    return sorted(v for v in (found[0] or []) if v is not None)
 
 
 def lookup_join(

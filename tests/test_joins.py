@@ -8,11 +8,11 @@ from starmart.operators.joins import hot_keys, lookup_join
 
 def test_hot_keys_are_found_and_bounded(spark):
     # One key holds half of the rows, as a fleet customer might.
-    rows = [(7,)] * 5000 + [(i,) for i in range(5000)] + [(None,)] * 100
+    rows = [(7,)] * 50_000 + [(i,) for i in range(50_000)] + [(None,)] * 1000
     df = spark.createDataFrame(rows, "k bigint")
-    hot = hot_keys(df, "k")
-    assert hot == [7]
-    assert len(hot_keys(df, "k", share=0.0001)) <= 10_000
+    hot = hot_keys(df, "k", share=0.05)
+    assert 7 in hot and len(hot) <= 20
+    assert len(hot_keys(df, "k", share=0.001)) <= 1000
 
 
 def test_lookup_join_equals_plain_join(spark):
