@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmart.functions.rules import PRICE_CLASSES, PRIORITIES
@@ -57,16 +57,20 @@ from starmart.sources.tables import (
 
 
 def write_quarantine(store: TableStore, name: str, rows: DataFrame, load_time: dt.datetime) -> int:
-    """Store quarantined rows under their load time; a rerun of the same
-    load replaces its own partition instead of adding to it."""
-    stamped = rows.withColumn("load_time", F.lit(load_time.strftime("%Y%m%dT%H%M%S")))
+    """Store quarantined rows under their load time and return how many;
+    a rerun of the same load replaces its own partition instead of adding to
+    it. The count is observed while writing, not by a second pass."""
+    seen = Observation(f"quarantine_{name}")
+    stamped = rows.observe(seen, F.count(F.lit(1)).alias("rows")).withColumn(
+        "load_time", F.lit(load_time.strftime("%Y%m%dT%H%M%S"))
+    )
     (
         stamped.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("load_time")
         .parquet(store.path(f"quarantine/{name}"))
     )
-    return rows.count()
+    return int(seen.get.get("rows", 0))
 
 
 @dataclass
