@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.sources.tables import AFTER_SALES_RAW, CUSTOMERS_RAW, SALES_RAW
 
 # Seed customers: id, name, dob, created_at; three birth date shapes, the
-# 1900-01-01 placeholder and a NULL.
+# 1900-01-01 placeholder and a NULL. All seed rows are made up.
 SEED_CUSTOMERS = [
     ("1", "Adi", "1997-06-05", "2025-03-01 09:00:00.001"),
     ("2", "Bayu", "2002-02-20", "2025-03-01 09:00:00.002"),

@@ -23,9 +23,10 @@ from starmart.sources.tables import (
 )
 
 LOAD_TIME = dt.datetime(2026, 3, 2, 1, 0)
+# Names, addresses and drop files below are made up for the test.
 # The seed drop: a byte-order mark, a quoted comma and three spellings of "street".
 SEED_DROP = (
-    "﻿id,customer_id,address,city,province,created_at\n"
+    "\ufeffid,customer_id,address,city,province,created_at\n"
     '1,1,"Jalan Melati V, RT 1/RW 2",Depok,Jawa Barat,2026-03-01 12:00:00.012\n'
     "2,3,Jl Kenari Asri,Bogor,Jawa Barat,2026-03-01 12:00:00.012\n"
     "3,4,Jl. Cempaka 2 No 7,JAKARTA BARAT,DKI JAKARTA,2026-03-01 12:00:00.012\n"

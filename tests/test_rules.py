@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from starmart.functions import rules as R
 
 
+# Values below are made up for the test, many deliberately malformed.
+
+
 def _one_column(spark, values):
     return spark.createDataFrame([(v,) for v in values], "v string")
 

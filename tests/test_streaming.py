@@ -8,6 +8,7 @@ import tempfile
 from starmart.sources.tables import CUSTOMER_ADDRESSES, TableStore
 from starmart.streaming.ingest import start_incremental_ingest
 
+# Drop files and customers below are made up for the test.
 HEADER = "id,customer_id,address,city,province,created_at\n"
 
 
