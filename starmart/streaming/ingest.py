@@ -32,6 +32,7 @@ from starmart.sources.drops import (
     DROP_FILE_PATTERN,
     candidate_files,
     records_with_verdicts,
+    utc_wall_clock,
 )
 from starmart.sources.tables import CUSTOMER_ADDRESSES, TableStore, conform
 
@@ -57,7 +58,7 @@ def drop_stream(
     )
     return stream.select(
         "path",
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        utc_wall_clock(F.col("modificationTime")).alias("modified_at"),
         F.decode("content", "UTF-8").alias("body"),
     )
 
