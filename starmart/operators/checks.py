@@ -102,20 +102,23 @@ def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
         ).alias("__cv")
     ).select("__cv.column_name", "__cv.value")
     per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("__n"))
-    return per_value.groupBy("column_name").agg(
+    stats = per_value.groupBy("column_name").agg(
         F.sum("__n").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("__n"))), F.lit(0)).alias("nulls"),
         F.coalesce(F.sum(F.when(F.col("value").rlike(BLANK_PATTERN), F.col("__n"))), F.lit(0)).alias("blanks"),
         F.max(F.char_length("value")).cast("int").alias("max_chars"),
         F.count("value").alias("distinct_values"),
-    ).select(
+    )
+    # Every column gets a row, also when the table is empty.
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(stats, "column_name", "left").select(
         F.lit(table_name).alias("table_name"),
         "column_name",
-        F.col("rows").cast("bigint").alias("rows"),
-        F.col("nulls").cast("bigint").alias("nulls"),
-        F.col("blanks").cast("bigint").alias("blanks"),
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce("nulls", F.lit(0)).cast("bigint").alias("nulls"),
+        F.coalesce("blanks", F.lit(0)).cast("bigint").alias("blanks"),
         "max_chars",
-        F.col("distinct_values").cast("bigint").alias("distinct_values"),
+        F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
     )
 
 

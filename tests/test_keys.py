@@ -54,3 +54,12 @@ def test_version_rank_and_latest_profile(spark):
     assert ranks == {5: 1, 1: 2, 3: 1, 9: 1, 2: 2}
     prof = {r["src_customer_id"]: tuple(r)[1:] for r in latest_profile(dim).collect()}
     assert prof == {10: (5, "A2", None), 20: (3, "B", "b"), 30: (9, "C", "c2")}
+
+
+def test_profile_and_repeats_of_an_empty_table(spark):
+    from starmart.operators.checks import duplicate_summary, profile_columns
+
+    empty = spark.createDataFrame([], "a string, b string")
+    prof = sorted(tuple(r) for r in profile_columns(empty, "t").collect())
+    assert prof == [("t", "a", 0, 0, 0, None, 0), ("t", "b", 0, 0, 0, None, 0)]
+    assert tuple(duplicate_summary(empty, "t").first()) == ("t", 0, 0, 0)
