@@ -110,13 +110,33 @@ def start_incremental_ingest(
     return _run(drop_stream(spark, drop_folder), handle, checkpoint, available_now, name)
 
 
-def refresh_dimension(store: TableStore, customers_raw: DataFrame, step_time, label: str) -> None:
+# Marker table written once the dimension has been loaded from all of staging.
+FULL_LOAD_MARKER = "dimension_full_load"
+
+
+def refresh_dimension(
+    store: TableStore, customers_raw: DataFrame, arrived: DataFrame, step_time, label: str
+) -> None:
     """Load new customer versions from the current staging into the stored
     dimension, rows stamped ``step_time``, and quarantine the rejected
     candidates. The versions are appended under ``label``, so a replayed
-    step rewrites its own rows."""
+    step rewrites its own rows.
+
+    The first step loads from all of staging. After it, a customer can only
+    gain a version through address records that just ``arrived``, so later
+    steps pair only the customers named in them (with all their staged
+    addresses): the same new versions, for work that grows with the file
+    rather than with staging.
+    """
     staged = store.read("customer_addresses", CUSTOMER_ADDRESSES)
+    if store.exists(FULL_LOAD_MARKER):
+        touched = arrived.select(F.col("customer_id").alias("id")).where(F.col("id").isNotNull()).distinct()
+        customers = customers_raw.join(touched, "id", "left_semi")
+        load_dimension(store, customers, staged, step_time, batch=label)
+        return
     load_dimension(store, customers_raw, staged, step_time, batch=label)
+    marker = store.spark.createDataFrame([(label,)], "first_step string")
+    store.append(FULL_LOAD_MARKER, marker, batch="done")
 
 
 def start_dimension_refresh(
@@ -148,6 +168,6 @@ def start_dimension_refresh(
             label = _label(checkpoint, batch_id, step)
             rows = conform(records.where(F.col("path") == row["path"]), CUSTOMER_ADDRESSES)
             store.append("customer_addresses", rows, batch=label)
-            refresh_dimension(store, customers_raw, row["modified_at"], label)
+            refresh_dimension(store, customers_raw, rows, row["modified_at"], label)
 
     return _run(drop_stream(spark, drop_folder), handle, checkpoint, available_now, name)
