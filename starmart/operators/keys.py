@@ -97,7 +97,35 @@ def latest_profile(
     )
 
 
-def version_rank(dim: DataFrame, id_col: str = "src_customer_id", key: str = "customer_sk") -> DataFrame:
-    """Number each natural id's versions from the newest (highest key) as 1."""
-    w = Window.partitionBy(id_col).orderBy(F.col(key).desc())
-    return dim.select(key, id_col, F.row_number().over(w).alias("version_rank"))
+def version_rank(
+    dim: DataFrame,
+    id_col: str = "src_customer_id",
+    key: str = "customer_sk",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Number each natural id's versions from the newest (highest key) as 1.
+
+    Works like :func:`assign_keys` per id, so one id with a large share of
+    all rows is spread over many tasks instead of one window partition: rows
+    are range-partitioned on (id, key descending), each partition's run of an
+    id is numbered by position, and the run is offset by the rows of that id
+    in earlier partitions (a running sum over one row per partition and id).
+    Keys must be unique.
+    """
+    spark = dim.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(id_col), F.col(key).desc()]
+    base = dim.select(key, id_col).checkpoint(eager=True)
+    ranged = base.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    part = F.spark_partition_id().cast("long")
+    numbered = ranged.withColumns(
+        {_PART: part, _POS: F.monotonically_increasing_id() - F.shiftleft(part, 33)}
+    )
+    runs = numbered.groupBy(_PART, id_col).agg(
+        F.min(_POS).alias("__first"), F.count(F.lit(1)).alias("__n")
+    )
+    earlier = Window.partitionBy(id_col).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("__before", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
+    ranked = numbered.join(runs, [_PART, id_col])
+    rank = (F.col("__before") + F.col(_POS) - F.col("__first") + F.lit(1)).cast("int")
+    return ranked.select(key, id_col, rank.alias("version_rank"))

@@ -63,3 +63,13 @@ def test_profile_and_repeats_of_an_empty_table(spark):
     prof = sorted(tuple(r) for r in profile_columns(empty, "t").collect())
     assert prof == [("t", "a", 0, 0, 0, None, 0), ("t", "b", 0, 0, 0, None, 0)]
     assert tuple(duplicate_summary(empty, "t").first()) == ("t", 0, 0, 0)
+
+
+def test_version_rank_spreads_a_hot_customer(spark):
+    # One customer holds a third of all versions (made-up keys).
+    rows = [(k, 1 if k % 3 == 0 else k) for k in range(1, 3001)]
+    dim = spark.createDataFrame(rows, "customer_sk bigint, src_customer_id bigint")
+    got = {r.customer_sk: r.version_rank for r in version_rank(dim, num_partitions=7).collect()}
+    hot = sorted((k for k, c in rows if c == 1), reverse=True)
+    assert [got[k] for k in hot] == list(range(1, len(hot) + 1))
+    assert all(got[k] == 1 for k, c in rows if c != 1)
