@@ -160,4 +160,12 @@ SELECT coalesce(s.periode, n.periode) AS periode,
        CASE WHEN n.present THEN n.priority ELSE s.priority END AS priority
 FROM s FULL OUTER JOIN n
   ON s.periode = n.periode AND s.vk IS NOT DISTINCT FROM n.vk AND s.src_customer_id = n.src_customer_id"""
+    out["quarantine_reason_counts"] = f"""SELECT table_name, reason, count(*) AS rows FROM (
+    SELECT 'dim_customer' AS table_name, unnest(reasons) AS reason FROM ({typed}) WHERE len(reasons) > 0
+    UNION ALL
+    SELECT 'fact_sales', unnest(reasons) FROM ({read_sql('typed_sales')}) WHERE len(reasons) > 0
+    UNION ALL
+    SELECT 'fact_after_sales', unnest(reasons) FROM ({read_sql('typed_tickets')}) WHERE len(reasons) > 0
+)
+GROUP BY table_name, reason"""
     return out
