@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 
 from starmart.llm.byte_bpe import token_digests
 from starmart.llm.language import fit_language_model, identify_languages
+from starmart.llm.line_dedup import line_report
 from starmart.llm.mixing import mix_sources
+from starmart.llm.near_duplicates import near_duplicate_groups
 from starmart.llm.nearest import top_inner_products
+from starmart.llm.passages import remove_repeated_passages
 from starmart.llm.quality import quality_report
 from starmart.llm.secrets import find_secrets
+from starmart.llm.substrings import remove_repeated_bytes
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -68,3 +72,23 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     whole = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")))
     vectors = rows.where(finite).select("vec_id", whole.alias("vector"))
     return top_inner_products(vectors, F.col("vec_id") % 20 == 0)
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to."""
+    return near_duplicate_groups(_table(spark, folder, "documents")).drop("row_key", "group_key")
+
+
+def similar_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every document that an earlier similar line makes superfluous, counted."""
+    return line_report(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without passages of 35 words or more that stand elsewhere too."""
+    return remove_repeated_passages(_table(spark, folder, "documents"), with_text=False)
+
+
+def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without strings of 100 bytes or more that stand earlier."""
+    return remove_repeated_bytes(_table(spark, folder, "documents"), with_bytes=False)
