@@ -12,7 +12,6 @@ from starmart.llm.similar_sets import (
     learn_order,
     matching,
     may_match,
-    set_contents,
     shared_tokens,
 )
 from starmart.llm.text import free_name, row_key
@@ -34,20 +33,17 @@ def later_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     first = lines.groupBy("set").agg(F.min(F.struct("id", "row_key", "line")).alias("first"))
     shared = shared.join(first, "set").checkpoint()
 
-    sets = shared.select("set", F.col("first.row_key").alias("row_key")).distinct()
-    contents = set_contents(keyed.join(sets.select("row_key").distinct(), "row_key"), by_line=True)
-    contents = contents.join(sets.select("set"), "set", "left_semi").dropDuplicates(["set"]).checkpoint()
-    places = shared.select("set", "first").distinct()
+    places = shared.select("set", "first", F.col("first.row_key").alias("row_key")).distinct()
 
     def later(pairs: DataFrame) -> DataFrame:
         """The later set of each matching pair."""
         a, b = (places.select(F.col("set").alias(c), F.col("first").alias(f"first_{c}")) for c in "ab")
-        both = matching(pairs, contents).join(a, "a").join(b, "b")
+        both = matching(pairs, keyed, places.select("set", "row_key"), by_line=True).join(a, "a").join(b, "b")
         return both.select(F.when(F.col("first_a") > F.col("first_b"), F.col("a")).otherwise(F.col("b")).alias("set")).distinct()
 
     gone = later(hub_pairs(shared)).checkpoint()
     left = shared.join(gone, "set", "left_anti").alias("x")
-    pairs = left.join(shared.alias("y"), "token").where((F.col("y.first") < F.col("x.first")) & may_match("x", "y"))
+    pairs = left.join(shared.alias("y"), "token").where((F.col("y.first") < F.col("x.first")) & may_match(F.col("x.size"), F.col("x.place"), F.col("y.size"), F.col("y.place")))
     rest = later(pairs.select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct())
     gone = gone.unionByName(rest).distinct().withColumn("similar", F.lit(True))
 

@@ -12,7 +12,6 @@ from starmart.llm.similar_sets import (
     learn_order,
     matching,
     may_match,
-    set_contents,
     shared_tokens,
 )
 from starmart.llm.text import free_name, row_key
@@ -62,10 +61,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     members = describe_sets(keyed, False, order, signatures=False).drop("line").checkpoint()
     shared = shared_tokens(describe_sets(keyed, False, order, signatures=True)).checkpoint()
 
-    places = members.groupBy("set").agg(F.min("row_key").alias("row_key")).join(shared.select("set").distinct(), "set")
-    contents = set_contents(keyed.join(places.select("row_key"), "row_key"), by_line=False)
-    contents = contents.dropDuplicates(["set"]).checkpoint()
-    links = matching(hub_pairs(shared), contents).checkpoint()
+    places = members.groupBy("set").agg(F.min("row_key").alias("row_key"))
+    links = matching(hub_pairs(shared), keyed, places, by_line=False)
     groups = connected(links)
 
     grouped = shared.join(groups, shared["set"] == groups["node"], "left").select(
@@ -76,9 +73,11 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     other = roots.select("token", F.col("root").alias("other")).join(roots, "token").where("root < other")
     left = other.join(grouped, ["token", "root"]).alias("x")
     right = grouped.withColumnRenamed("root", "other").alias("y")
-    pairs = left.join(right, ["token", "other"]).where(may_match("x", "y"))
+    pairs = left.join(right, ["token", "other"]).where(
+        may_match(F.col("x.size"), F.col("x.place"), F.col("y.size"), F.col("y.place"))
+    )
     pairs = pairs.select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b")).distinct()
-    rest = matching(pairs, contents)
+    rest = matching(pairs, keyed, places, by_line=False)
     groups = connected(links.unionByName(rest))
 
     rooted = members.join(groups, members["set"] == groups["node"], "left").select(

@@ -149,12 +149,13 @@ def quality_report(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...]
     get equal verdicts. A column of ``docs`` named ``quality`` stays, and the
     struct then takes that name with ``_`` added; it is the last column.
     """
-    measured = docs.withColumn(name := free_name(docs, "quality"), _measures(F.col(f"`{text}`")))
-    m = F.col(name)
-    failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"])
-    return measured.withColumn(
-        name, m.withField("base_failed", failed).withField("kept", ~failed & _verdict(m, rules))
-    )
+
+    def judge(m: Column) -> Column:
+        failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"])
+        return m.withField("base_failed", failed).withField("kept", ~failed & _verdict(m, rules))
+
+    # One expression with every measure in it once, also where a filter on the verdict moves to the scan.
+    return docs.withColumn(free_name(docs, "quality"), let(_measures(F.col(f"`{text}`")), judge))
 
 
 def keep_good_texts(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:

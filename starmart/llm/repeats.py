@@ -33,34 +33,45 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - span)], values[width - span :]) if width > span else values
 
 
+def _leftmost_least(values: np.ndarray, width: int) -> np.ndarray:
+    """The place of the first least value of every ``width`` (up to 128) successive ones, told by their upper 56 bits.
+
+    Places are packed into the lower 8 bits, which start over every 256 places.
+    A second packing, shifted by half, serves the windows where the first does.
+    """
+    starts = np.arange(len(values) - width + 1)
+    upper = values & ~np.uint64(255)
+    places = np.arange(len(values), dtype=np.uint64)
+    found = [
+        (_sliding_least(upper | (places + np.uint64(shift) & np.uint64(255)), width) & np.uint64(255)).astype(np.int64) - shift
+        for shift in (0, 128)
+    ]
+    return starts + ((np.where((starts & 255) + width > 256, found[1], found[0]) - starts) & 255)
+
+
 def compact_windows(
     values: np.ndarray, bounds: np.ndarray, window: int, gram: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows under one anchor: first start, number of windows, anchor and content hash.
 
-    Windows in which the least k-gram stands twice are runs of their own, with
-    their content as anchor. The anchor's place within a window is told by
-    eight bits, so windows may hold up to 256 k-grams.
+    Equal windows have their anchor at the same place in them, so no two windows
+    of a run are equal. Windows may hold up to 128 k-grams.
     """
     none = np.zeros(0, np.int64)
     if len(values) < window:
         return none, none, none, none
     hashes = RunHashes(values)
-    grams = hashes.every(gram) & ~np.uint64(255)
-    places = np.arange(len(grams), dtype=np.uint64) & np.uint64(255)
-    least = _sliding_least(grams | places, window - gram + 1)
-    other = _sliding_least(grams | (places ^ np.uint64(255)), window - gram + 1)
-    tied = (least ^ other ^ np.uint64(255)) & np.uint64(255) != 0
-    text = np.searchsorted(bounds, np.arange(len(least)), side="right")
-    whole = np.arange(len(least)) + window <= bounds[np.minimum(text, len(bounds) - 1)]
-    begins = tied | (least != np.roll(least, 1)) | (text != np.roll(text, 1)) | np.roll(tied, 1)
-    begins[0] = True
+    grams = hashes.every(gram)
+    anchors = _leftmost_least(grams, window - gram + 1)
+    text = np.searchsorted(bounds, np.arange(len(anchors)), side="right")
+    whole = np.arange(len(anchors)) + window <= bounds[np.minimum(text, len(bounds) - 1)]
+    begins = np.ones(len(anchors), bool)
+    begins[1:] = (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])
     starts = np.flatnonzero(begins)
     # Windows that would reach into the next text come last in their text.
     counts = np.add.reduceat(whole.astype(np.int64), starts)
     starts, counts = starts[counts > 0], counts[counts > 0]
-    content = hashes.at(starts, counts + (window - 1))
-    return starts, counts, np.where(tied[starts], content, least[starts] | np.uint64(255)), content
+    return starts, counts, grams[anchors[starts]] & ~np.uint64(255), hashes.at(starts, counts + (window - 1))
 
 
 def repeated_spans(
@@ -162,6 +173,15 @@ def repeated_spans(
     )
 
 
+# Beyond so many keys, they are joined by a shuffle instead of a broadcast.
+BROADCAST_KEYS = 1_000_000
+
+
+def with_keys(keyed: DataFrame, keys: DataFrame) -> DataFrame:
+    """The texts whose ``row_key`` is among the distinct ``keys``."""
+    return keyed.join(F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys, "row_key", "left_semi")
+
+
 def keyed_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Key of content, id and text of every row; both joins with the texts share this shuffle."""
     return docs.select(

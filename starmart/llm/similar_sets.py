@@ -15,10 +15,11 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.hashing import RunHashes, mixed, text_bytes, word_values
+from starmart.llm.repeats import with_keys
 from starmart.llm.text import in_portions
 
 SHINGLE_WORDS = 5
@@ -209,31 +210,45 @@ def set_contents(keyed: DataFrame, by_line: bool) -> DataFrame:
     return keyed.mapInArrow(contents, "set long, tokens array<int>")
 
 
-def may_match(a: str, b: str) -> Column:
+def may_match(size: Column, place: Column, other_size: Column, other_place: Column) -> Column:
     """Length and position filters for two sets that share a token."""
-    size, other = F.col(f"{a}.size"), F.col(f"{b}.size")
-    most = F.least(size - F.col(f"{a}.place"), other - F.col(f"{b}.place"))
-    enough = (100 + SIMILAR_PERCENT) * most >= SIMILAR_PERCENT * (size + other)
-    return (100 * F.least(size, other) >= SIMILAR_PERCENT * F.greatest(size, other)) & enough
+    most = F.least(size - place, other_size - other_place)
+    enough = (100 + SIMILAR_PERCENT) * most >= SIMILAR_PERCENT * (size + other_size)
+    return enough & (100 * F.least(size, other_size) >= SIMILAR_PERCENT * F.greatest(size, other_size))
 
 
 def shared_tokens(signatures: DataFrame) -> DataFrame:
-    """The rows of ``signatures`` whose token several sets have, with the token's first and last set."""
-    ends = signatures.groupBy("token").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low != high")
-    return signatures.join(ends, "token").dropDuplicates(["token", "set"])
+    """The rows of ``signatures`` whose token several sets have, with the token's first and last set as ``hubs``."""
+    order = Window.partitionBy("token").orderBy("set")
+    every = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    own = F.struct("set", "size", "place")
+    rows = signatures.select(
+        "*", F.lag("set").over(order).alias("before"), F.first(own).over(every).alias("low"), F.last(own).over(every).alias("high")
+    )
+    several = rows.where("low.set != high.set AND (before IS NULL OR before != set)")
+    return several.select("token", "set", "size", "place", F.array("low", "high").alias("hubs"))
 
 
 def hub_pairs(shared: DataFrame) -> DataFrame:
-    """Pairs (a, b) of each set with the first and the last set of its tokens."""
-    hubs = shared.select(F.col("set").alias("a"), F.explode(F.array("low", "high")).alias("b"))
-    return hubs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    """Pairs (a, b) of each set with the first and the last set of its tokens, where they may match."""
+    met = shared.select("set", "size", "place", F.explode("hubs").alias("hub"))
+    met = met.where((F.col("set") != F.col("hub.set")) & may_match(F.col("size"), F.col("place"), F.col("hub.size"), F.col("hub.place")))
+    return met.select(F.least("set", "hub.set").alias("a"), F.greatest("set", "hub.set").alias("b")).distinct()
+
 
+def matching(pairs: DataFrame, keyed: DataFrame, places: DataFrame, by_line: bool) -> DataFrame:
+    """The pairs whose sets are similar enough, by their full contents.
 
-def matching(pairs: DataFrame, contents: DataFrame) -> DataFrame:
-    """The pairs whose sets are similar enough, by their full contents."""
+    ``places`` names for each set the ``row_key`` of a text that holds it; only
+    those texts are read again.
+    """
+    pairs = pairs.checkpoint()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(places, "set").checkpoint()
+    contents = set_contents(with_keys(keyed, wanted.select("row_key").distinct()), by_line)
+    contents = contents.join(wanted, "set", "left_semi").dropDuplicates(["set"]).checkpoint()
     left = contents.select(F.col("set").alias("a"), F.col("tokens").alias("tokens_a"))
     right = contents.select(F.col("set").alias("b"), F.col("tokens").alias("tokens_b"))
     both = pairs.join(left, "a").join(right, "b")
     common = F.size(F.array_intersect("tokens_a", "tokens_b"))
     sizes = F.size("tokens_a") + F.size("tokens_b")
-    return both.where((100 + SIMILAR_PERCENT) * common >= SIMILAR_PERCENT * sizes).select("a", "b")
+    return both.where((100 + SIMILAR_PERCENT) * common >= SIMILAR_PERCENT * sizes).select("a", "b").checkpoint()
