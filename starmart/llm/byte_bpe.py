@@ -26,7 +26,7 @@ from starmart.llm.text import coded_parts, gather_runs, in_portions
 # Contractions, words, numbers, other signs and white space, each a piece of its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Encoded words that a Python worker remembers before it starts over.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 
 _NO_PAIR = 1 << 60
 

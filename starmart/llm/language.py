@@ -26,7 +26,7 @@ WORDS_PER_LANGUAGE = 20_000
 GRAMS_PER_LANGUAGE = 5_000
 LONGEST_GRAM = 4
 # Word scores remembered by a Python worker before it starts over.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 
 
 @dataclass

@@ -2,36 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.repeats import keyed_texts
 from starmart.llm.similar_sets import (
     describe_sets,
-    hub_pairs,
     learn_order,
     matching,
+    may_be_close,
     may_match,
     shared_tokens,
 )
 from starmart.llm.text import free_name, row_key
 
 
+# Times that the earliest line of each token is compared with the others before all are.
+HUB_TURNS = 2
+
+
 def later_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every line that holds a word: row_key, line (from 0) and whether it ``stays``.
 
     A line goes if an earlier one, by key and line number, is similar: their
     sets of 5-word shingles share 80% of their union. Lines are judged on the
-    input, so a line that goes itself still counts as earlier. Each set is first
-    compared with two hubs per shared token; sets not settled by that meet all
-    earlier ones.
+    input, so a line that goes itself still counts as earlier. Sets that share a
+    token are first compared with the earliest of them alone, which settles most
+    copies; only the others meet all earlier ones.
     """
     keyed = keyed_texts(docs, key, text)
     order = learn_order(keyed, by_line=True)
     lines = describe_sets(keyed, True, order, signatures=False).where("size > 0").checkpoint()
     shared = shared_tokens(describe_sets(keyed, True, order, signatures=True))
-    first = lines.groupBy("set").agg(F.min(F.struct("id", "row_key", "line")).alias("first"))
-    shared = shared.join(first, "set").checkpoint()
+    first = lines.groupBy("set").agg(
+        F.min(F.struct("id", "row_key", "line")).alias("first"), F.first(F.struct("even", "odd")).alias("parity")
+    )
+    shared = shared.drop("hubs").join(first, "set").checkpoint()
+    first = first.drop("parity")
 
     places = shared.select("set", "first", F.col("first.row_key").alias("row_key")).distinct()
 
@@ -41,9 +48,19 @@ def later_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
         both = matching(pairs, keyed, places.select("set", "row_key"), by_line=True).join(a, "a").join(b, "b")
         return both.select(F.when(F.col("first_a") > F.col("first_b"), F.col("a")).otherwise(F.col("b")).alias("set")).distinct()
 
-    gone = later(hub_pairs(shared)).checkpoint()
-    left = shared.join(gone, "set", "left_anti").alias("x")
-    pairs = left.join(shared.alias("y"), "token").where((F.col("y.first") < F.col("x.first")) & may_match(F.col("x.size"), F.col("x.place"), F.col("y.size"), F.col("y.place")))
+    def compared(x: str, y: str) -> Column:
+        """Whether set ``y`` comes before ``x`` and may match it."""
+        a, b = ([F.col(f"{of}.{c}") for c in ("size", "place", "parity", "first")] for of in (x, y))
+        return (b[3] < a[3]) & may_match(a[0], a[1], b[0], b[1]) & may_be_close(a[0], a[2], b[0], b[2])
+
+    gone, left = None, shared
+    for _ in range(HUB_TURNS):
+        hubs = left.groupBy("token").agg(F.min(F.struct("first", "set", "size", "place", "parity")).alias("hub"))
+        met = left.alias("x").join(hubs, "token").where(compared("x", "hub"))
+        found = later(met.select(F.col("x.set").alias("a"), F.col("hub.set").alias("b")).distinct())
+        gone = (found if gone is None else gone.unionByName(found)).checkpoint()
+        left = left.join(found, "set", "left_anti")
+    pairs = left.alias("x").join(shared.alias("y"), "token").where(compared("x", "y"))
     rest = later(pairs.select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct())
     gone = gone.unionByName(rest).distinct().withColumn("similar", F.lit(True))
 

@@ -58,7 +58,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     """
     keyed = keyed_texts(docs, key, text)
     order = learn_order(keyed, by_line=False)
-    members = describe_sets(keyed, False, order, signatures=False).drop("line").checkpoint()
+    members = describe_sets(keyed, False, order, signatures=False).drop("line", "even", "odd").checkpoint()
     shared = shared_tokens(describe_sets(keyed, False, order, signatures=True)).checkpoint()
 
     places = members.groupBy("set").agg(F.min("row_key").alias("row_key"))

@@ -138,6 +138,23 @@ def _ordered(tokens: np.ndarray, sets: np.ndarray, count: int, order: TokenOrder
     return tokens, sets, np.arange(len(tokens)) - starts[sets], sizes, hashes
 
 
+def _parities(tokens: np.ndarray, sizes: np.ndarray, half: int) -> np.ndarray:
+    """One half of a set's 128 parity bits; each token flips the bit that seven of its own bits name."""
+    mine = (tokens >> np.uint64(6) & np.uint64(1)) == half
+    flips = np.where(mine, np.uint64(1) << (tokens & np.uint64(63)), np.uint64(0))
+    parities = np.zeros(len(sizes), np.uint64)
+    some = sizes > 0
+    if some.any():
+        parities[some] = np.bitwise_xor.reduceat(flips, (np.cumsum(sizes) - sizes)[some])
+    return parities.view(np.int64)
+
+
+def may_be_close(size: Column, parity: Column, other_size: Column, other_parity: Column) -> Column:
+    """Whether two sets may match by their parity bits, of which no more differ than tokens do."""
+    apart = sum(F.bit_count(parity[half].bitwiseXOR(other_parity[half])) for half in ("even", "odd"))
+    return (100 + SIMILAR_PERCENT) * apart <= (100 - SIMILAR_PERCENT) * (size + other_size)
+
+
 def _subsets(tokens: np.ndarray, small: int) -> np.ndarray:
     values = mixed(tokens)
     return np.array(
@@ -147,7 +164,7 @@ def _subsets(tokens: np.ndarray, small: int) -> np.ndarray:
 
 
 def describe_sets(keyed: DataFrame, by_line: bool, order: TokenOrder, signatures: bool) -> DataFrame:
-    """One row per set: row_key, id, line, set (a hash of its content) and size.
+    """One row per set: row_key, id, line, set (a hash of its content), size and parity bits.
 
     With ``signatures`` instead one row per token to join by: token, set, size
     and place; copies of a set in one batch are sent once.
@@ -165,7 +182,8 @@ def describe_sets(keyed: DataFrame, by_line: bool, order: TokenOrder, signatures
                     rows = pa.array(text + done)
                     columns = [batch.column(0).take(rows), batch.column(1).take(rows)]
                     columns += [pa.array(line), pa.array(hashes.view(np.int64)), pa.array(sizes)]
-                    yield pa.RecordBatch.from_arrays(columns, ["row_key", "id", "line", "set", "size"])
+                    columns += [pa.array(_parities(tokens, sizes, half)) for half in (0, 1)]
+                    yield pa.RecordBatch.from_arrays(columns, ["row_key", "id", "line", "set", "size", "even", "odd"])
                     done += len(texts)
                     continue
                 once = np.zeros(len(text), bool)
@@ -186,7 +204,7 @@ def describe_sets(keyed: DataFrame, by_line: bool, order: TokenOrder, signatures
     if signatures:
         return keyed.mapInArrow(describe, "token long, set long, size int, place int")
     kind = keyed.schema["id"].dataType.simpleString()
-    return keyed.mapInArrow(describe, f"row_key long, id {kind}, line long, set long, size long")
+    return keyed.mapInArrow(describe, f"row_key long, id {kind}, line long, set long, size long, even long, odd long")
 
 
 def set_contents(keyed: DataFrame, by_line: bool) -> DataFrame:
