@@ -5,9 +5,9 @@ Keys are dense (``start + 1 .. start + n``) without a global single-task
 inside each partition, each row takes its position inside its partition, and
 a per-partition offset (a running sum over one count per partition, a table
 as small as the partition count) shifts the positions into one sequence. The
-rows to number are checkpointed first, so every evaluation of the plan (the
-counts, the numbering, a retried task) sees the same partitions in the same
-order and gives every row the same key.
+partitioned and sorted rows are checkpointed before anything is counted, so
+the counts, the numbering and a retried task all see the same partitions in
+the same order and give every row the same key.
 """
 
 from __future__ import annotations
@@ -36,18 +36,17 @@ def assign_keys(
     the ordering must be total. Without it rows are numbered in any order,
     with no extra shuffle.
 
-    The input is checkpointed first (``materialize``) so that the range
-    sampling, the per-partition counts and the numbering all read the same
-    stored rows instead of recomputing the input; pass ``False`` only for
-    an input that is already stored and read with narrow operations.
+    Rows are checkpointed in the order in which they are numbered. Without
+    ``order_by``, pass ``materialize=False`` for an input that is already
+    stored and read with narrow operations.
     """
     spark = df.sparkSession
     columns = df.columns
-    if materialize:
-        df = df.checkpoint(eager=True)
     if order_by:
         n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         df = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+    if order_by or materialize:
+        df = df.checkpoint(eager=True)
     part = F.spark_partition_id().cast("long")
     numbered = df.withColumns(
         {
@@ -115,8 +114,8 @@ def version_rank(
     spark = dim.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(id_col), F.col(key).desc()]
-    base = dim.select(key, id_col).checkpoint(eager=True)
-    ranged = base.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = dim.select(key, id_col).repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = ranged.checkpoint(eager=True)
     part = F.spark_partition_id().cast("long")
     numbered = ranged.withColumns(
         {_PART: part, _POS: F.monotonically_increasing_id() - F.shiftleft(part, 33)}

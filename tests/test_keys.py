@@ -3,6 +3,7 @@ how the input is split; version ranks and current profiles."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators.keys import assign_keys, latest_profile, version_rank
@@ -73,3 +74,16 @@ def test_version_rank_spreads_a_hot_customer(spark):
     hot = sorted((k for k, c in rows if c == 1), reverse=True)
     assert [got[k] for k in hot] == list(range(1, len(hot) + 1))
     assert all(got[k] == 1 for k, c in rows if c != 1)
+
+
+@pytest.mark.parametrize("setting", ["spark.sql.adaptive.enabled", "spark.sql.exchange.reuse"])
+def test_numbers_stay_whole_without_plan_shortcuts(spark, setting):
+    spark.conf.set(setting, "false")
+    try:
+        rows = spark.range(200_000).select(F.xxhash64("id").alias("customer_sk"), (F.col("id") % 70_000).alias("src_customer_id"))
+        keys = assign_keys(rows, "key", order_by=["customer_sk"]).agg(F.count_distinct("key"), F.min("key"), F.max("key"))
+        assert tuple(keys.first()) == (200_000, 1, 200_000)
+        ranks = version_rank(rows).groupBy("version_rank").count().collect()
+        assert {r.version_rank: r["count"] for r in ranks} == {1: 70_000, 2: 70_000, 3: 60_000}
+    finally:
+        spark.conf.unset(setting)
