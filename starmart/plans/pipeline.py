@@ -56,13 +56,15 @@ from starmart.sources.tables import (
 )
 
 
-def write_quarantine(store: TableStore, name: str, rows: DataFrame, load_time: dt.datetime) -> int:
-    """Store quarantined rows under their load time and return how many;
-    a rerun of the same load replaces its own partition instead of adding to
-    it. The count is observed while writing, not by a second pass."""
+def write_quarantine(
+    store: TableStore, name: str, rows: DataFrame, load_time: dt.datetime, batch: str | None = None
+) -> int:
+    """Store quarantined rows under their batch label, or else their load
+    time, and return how many; a rerun of the same load replaces its own
+    partition instead of adding to it. The count is observed while writing, not by a second pass."""
     seen = Observation(f"quarantine_{name}")
     stamped = rows.observe(seen, F.count(F.lit(1)).alias("rows")).withColumn(
-        "load_time", F.lit(load_time.strftime("%Y%m%dT%H%M%S"))
+        "load_time", F.lit(batch or load_time.strftime("%Y%m%dT%H%M%S"))
     )
     (
         stamped.write.mode("overwrite")
@@ -96,14 +98,17 @@ def load_dimension(
     batch: str | None = None,
 ) -> tuple[int, int]:
     """Append new customer versions to the stored dimension and quarantine
-    rejected candidates; returns (versions added, candidates quarantined)."""
-    plan = plan_dimension_load(store.read("dim_customer", DIM_CUSTOMER), customers_raw, addresses, load_time)
+    rejected candidates; returns (versions added, candidates quarantined).
+    With ``batch``, rows of an earlier try of the same batch are left out of
+    the comparison and replaced."""
+    stored = store.read("dim_customer", DIM_CUSTOMER, without_batch=batch)
+    plan = plan_dimension_load(stored, customers_raw, addresses, load_time)
     added = enforce(plan.new_versions, "dim_customer", required=("src_customer_id", "name"), key="customer_sk",
                     limits={"name": NAME_WIDTH, "address": ADDRESS_WIDTH, "city": REGION_WIDTH,
                             "province": REGION_WIDTH})
     if added:
         store.append("dim_customer", plan.new_versions, batch=batch)
-    quarantined = write_quarantine(store, "dim_customer", quarantined_candidates(plan.candidates), load_time)
+    quarantined = write_quarantine(store, "dim_customer", quarantined_candidates(plan.candidates), load_time, batch)
     return added, quarantined
 
 

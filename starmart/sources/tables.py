@@ -126,25 +126,9 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    A small table stored as one row group is read by one task, which would
-    then run every row-level rule alone. Such a scan is repartitioned over
-    the cores and cached: the cached relation also stops the optimizer from
-    pushing the rule filters back below the repartition into the single scan
-    task. Scans with enough splits, as large tables have, are left as they
-    are, so nothing is shuffled or cached at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores).cache()
-    return df
-
-
 def read_input(spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Read input table ``name`` stored as ``<folder>/<name>.parquet``."""
-    df = spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     if schema is None:
         schema = {**STAGING_SCHEMAS, **WAREHOUSE_SCHEMAS, **MART_SCHEMAS}.get(name)
     return conform(df, schema) if schema is not None else df
@@ -206,16 +190,16 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _versions(self, name: str) -> list[int]:
+    def _versions(self, name: str, finished: bool = True) -> list[int]:
+        """Numbers of the version folders; with ``finished``, of complete ones only."""
         fs, p = self._fs_path(self.path(name))
         if not fs.exists(p):
             return []
         found = []
         for status in fs.listStatus(p):
             leaf = status.getPath().getName()
-            if leaf.startswith("version=") and fs.exists(
-                self.spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            ):
+            marker = self.spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if leaf.startswith("version=") and (not finished or fs.exists(marker)):
                 found.append(int(leaf.split("=", 1)[1]))
         return sorted(found)
 
@@ -227,12 +211,21 @@ class TableStore:
         prefix = f"{BATCH_COLUMN}="
         return [s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().startswith(prefix)]
 
+    def has_batch(self, name: str, batch: str) -> bool:
+        """Whether rows were appended under the label ``batch``."""
+        return f"{BATCH_COLUMN}={batch}" in self._batches(name)
+
     def exists(self, name: str) -> bool:
         return bool(self._versions(name)) or bool(self._batches(name))
 
-    def read(self, name: str, schema: T.StructType, with_month: bool = False) -> DataFrame:
+    def read(
+        self, name: str, schema: T.StructType, with_month: bool = False, without_batch: str | None = None
+    ) -> DataFrame:
         """The table's current rows, or an empty frame when it has none.
 
+        ``without_batch`` leaves out the rows appended under that label, so a
+        replayed batch sees the table as it was before it.
+
         ``with_month`` keeps the month partition column of a fact table, so
         filters and semi-joins on it prune whole partitions.
         """
@@ -242,6 +235,8 @@ class TableStore:
             return conform(self.spark.read.schema(schema).parquet(f"{self.path(name)}/version={versions[-1]}"), schema)
         if self._batches(name):
             df = self.spark.read.parquet(self.path(name))
+            if without_batch is not None:
+                df = df.where(F.col(BATCH_COLUMN).cast("string") != without_batch)
             cols = [df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]
             return df.select(*cols, df[month[0]]) if month else df.select(*cols)
         empty = self.spark.createDataFrame([], schema)
@@ -286,9 +281,10 @@ class TableStore:
         """Write ``df`` as the table's next version and return its number.
 
         The previous version stays readable until the new one is complete,
-        so ``df`` may be computed from the table itself.
+        so ``df`` may be computed from the table itself. A folder left by a
+        stopped write keeps its number; the new version is counted above it.
         """
-        versions = self._versions(name)
+        versions = self._versions(name, finished=False)
         nxt = (versions[-1] + 1) if versions else 1
         df.write.mode("errorifexists").parquet(f"{self.path(name)}/version={nxt}")
         return nxt

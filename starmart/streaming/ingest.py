@@ -110,33 +110,27 @@ def start_incremental_ingest(
     return _run(drop_stream(spark, drop_folder), handle, checkpoint, available_now, name)
 
 
-# Marker table written once the dimension has been loaded from all of staging.
-FULL_LOAD_MARKER = "dimension_full_load"
+# One row per finished refresh step, under the step's label.
+FINISHED_STEPS = "finished_refresh_steps"
 
 
 def refresh_dimension(
-    store: TableStore, customers_raw: DataFrame, arrived: DataFrame, step_time, label: str
+    store: TableStore, customers_raw: DataFrame, arrived: DataFrame | None, step_time, label: str
 ) -> None:
     """Load new customer versions from the current staging into the stored
     dimension, rows stamped ``step_time``, and quarantine the rejected
-    candidates. The versions are appended under ``label``, so a replayed
-    step rewrites its own rows.
-
-    The first step loads from all of staging. After it, a customer can only
-    gain a version through address records that just ``arrived``, so later
-    steps pair only the customers named in them (with all their staged
-    addresses): the same new versions, for work that grows with the file
-    rather than with staging.
+    candidates. Both are written under ``label``, so a replayed step rewrites
+    its own rows.
+
+    With ``arrived``, only the customers named in those address records are
+    loaded (with all their staged addresses). That gives the same new versions
+    as all customers would, if all were loaded just before.
     """
     staged = store.read("customer_addresses", CUSTOMER_ADDRESSES)
-    if store.exists(FULL_LOAD_MARKER):
+    if arrived is not None:
         touched = arrived.select(F.col("customer_id").alias("id")).where(F.col("id").isNotNull()).distinct()
-        customers = customers_raw.join(touched, "id", "left_semi")
-        load_dimension(store, customers, staged, step_time, batch=label)
-        return
+        customers_raw = customers_raw.join(touched, "id", "left_semi")
     load_dimension(store, customers_raw, staged, step_time, batch=label)
-    marker = store.spark.createDataFrame([(label,)], "first_step string")
-    store.append(FULL_LOAD_MARKER, marker, batch="done")
 
 
 def start_dimension_refresh(
@@ -150,7 +144,12 @@ def start_dimension_refresh(
 ) -> StreamingQuery:
     """Start streaming drop files into staging, refreshing the dimension
     after each accepted file. New rows carry the file's modification time as
-    their ``dw_inserted_at``."""
+    their ``dw_inserted_at``.
+
+    The first step of a batch loads all of ``customers_raw``, later ones only
+    the customers named in their file. Finished steps are recorded: a batch
+    that Spark replays after a stop skips them and takes up the first
+    unfinished one."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         files = candidate_files(batch).select("path", "modified_at", "body")
@@ -164,10 +163,14 @@ def start_dimension_refresh(
             .orderBy("modified_at", "path")
             .collect()
         )
+        customers = customers_raw.checkpoint(eager=True)
         for step, row in enumerate(order):
             label = _label(checkpoint, batch_id, step)
+            if store.has_batch(FINISHED_STEPS, label):
+                continue
             rows = conform(records.where(F.col("path") == row["path"]), CUSTOMER_ADDRESSES)
             store.append("customer_addresses", rows, batch=label)
-            refresh_dimension(store, customers_raw, rows, row["modified_at"], label)
+            refresh_dimension(store, customers, rows if step else None, row["modified_at"], label)
+            store.append(FINISHED_STEPS, store.spark.createDataFrame([(row["path"],)], "path string"), batch=label)
 
     return _run(drop_stream(spark, drop_folder), handle, checkpoint, available_now, name)

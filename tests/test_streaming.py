@@ -5,8 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 
-from starmart.sources.tables import CUSTOMER_ADDRESSES, TableStore
-from starmart.streaming.ingest import start_incremental_ingest
+import pytest
+from pyspark.errors import StreamingQueryException
+
+from starmart.sources.tables import CUSTOMER_ADDRESSES, DIM_CUSTOMER, TableStore
+from starmart.streaming.ingest import FINISHED_STEPS, start_dimension_refresh, start_incremental_ingest
 
 # Drop files and customers below are made up for the test.
 HEADER = "id,customer_id,address,city,province,created_at\n"
@@ -52,9 +55,6 @@ def test_restart_takes_only_new_files(spark):
 
 
 def test_dimension_refresh_adds_a_version_per_changed_address(spark):
-    from starmart.sources.tables import DIM_CUSTOMER
-    from starmart.streaming.ingest import start_dimension_refresh
-
     root = tempfile.mkdtemp(prefix="starmart-refresh-")
     folder, checkpoint = f"{root}/drops", f"{root}/checkpoint"
     store = TableStore(spark, f"{root}/warehouse")
@@ -80,3 +80,37 @@ def test_dimension_refresh_adds_a_version_per_changed_address(spark):
     assert dim == [(1, 1, "jl satu"), (2, 2, None), (3, 1, "jl dua")]
     run()
     assert store.read("dim_customer", DIM_CUSTOMER).count() == 3
+
+
+@pytest.mark.parametrize("stop_at", ["dim_customer", FINISHED_STEPS])
+def test_a_batch_stopped_halfway_is_taken_up_again(spark, monkeypatch, stop_at):
+    """A stop before or after the second file's versions are written loses none."""
+
+    def refresh(root, stop):
+        folder, store = f"{root}/drops", TableStore(spark, f"{root}/warehouse")
+        people = [(str(i), f"Name {i}", None, "2025-01-01 00:00:00") for i in range(1, 6)]
+        customers = spark.createDataFrame(people, "id string, name string, dob string, created_at string")
+        store.seed("customer_addresses", spark.createDataFrame([], CUSTOMER_ADDRESSES))
+        _drop(folder, "customer_address_20260101.csv", ["1,1,Jalan Satu,Kota,Prov,2026-01-01 00:00:00\n"], 1_700_000_000)
+        _drop(folder, "customer_address_20260102.csv", ["2,1,Jalan Dua,Kota,Prov,2026-01-02 00:00:00\n"], 1_700_000_000)
+        append, seen = TableStore.append, []
+
+        def stopping(self, name, df, batch=None):
+            seen.append(name)
+            if stop and seen.count(stop_at) == 2 and name == stop_at:
+                raise RuntimeError("stopped")
+            append(self, name, df, batch)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(TableStore, "append", stopping)
+            query = start_dimension_refresh(spark, folder, store, customers, f"{root}/checkpoint")
+            try:
+                query.awaitTermination()
+            except StreamingQueryException:
+                assert stop
+        start_dimension_refresh(spark, folder, store, customers, f"{root}/checkpoint").awaitTermination()
+        return sorted((r.customer_sk, r.src_customer_id, r.address or "") for r in store.read("dim_customer", DIM_CUSTOMER).collect())
+
+    whole = refresh(tempfile.mkdtemp(prefix="starmart-whole-"), False)
+    assert len(whole) == 6
+    assert refresh(tempfile.mkdtemp(prefix="starmart-stopped-"), True) == whole
