@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 # no-break space U+00A0.
 WHITE_SPACE = " \t\n\r\f\u000b\u00a0"
 
-TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?$"
-ISO_DATE_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
-INTEGER_PATTERN = r"^[+-]?\d+$"
+TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?\z"
+ISO_DATE_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})\z"
+INTEGER_PATTERN = r"^[+-]?\d+\z"
 
 # Birth date shapes: day/month/year, year/month/day and year-month-day.
-DMY_SLASH_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
-YMD_SLASH_PATTERN = r"^(\d{4})/(\d{1,2})/(\d{1,2})$"
+DMY_SLASH_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})\z"
+YMD_SLASH_PATTERN = r"^(\d{4})/(\d{1,2})/(\d{1,2})\z"
 YMD_DASH_PATTERN = ISO_DATE_PATTERN
 
 # Price band limits in rupiah: [100M, 250M] is LOW, (250M, 400M] MEDIUM, above HIGH.

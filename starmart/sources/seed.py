@@ -17,21 +17,30 @@ SEED_CUSTOMERS = [
     ("6", "PT Armada", None, "2025-03-01 09:00:00.006"),
 ]
 
-# Seed sales: vin, customer_id, model, invoice_date, price, created_at.
+# Seed sales: vin, customer_id, model, invoice_date, price, created_at. Prices
+# lie on both sides of every band limit; the last buyer is unknown.
 SEED_SALES = [
-    ("V1", "1", "ALFA", "2025-03-01", "350.000.000", "2025-03-01 10:00:00.010"),
-    ("V2", "3", "BRAVO", "2025-05-19", "430.000.000", "2025-05-19 10:00:00.020"),
-    ("V3", "4", "COSMO", "2025-05-22", "600.000.000", "2025-05-22 10:00:00.12"),
-    ("V4", "6", "DUNE", "2025-08-02", "390.000.000", "2025-08-02 10:00:00.040"),
-    ("V5", "6", "DUNE", "2025-08-02", "390.000.000", "2025-08-02 11:00:00.050"),
+    ("VA100", "2", "TERRA", "2024-11-05", "99.999.999", "2024-11-05 14:20:00"),
+    ("VA101", "1", "TERRA", "2024-11-05", "100.000.000", "2024-11-05 14:25:00.5"),
+    ("VA102", "5", "LUMEN", "2024-11-06", "250.000.000", "2024-11-06 09:05:00"),
+    ("VA103", "5", "LUMEN", "2024-11-06", "250.000.001", "2024-11-06 09:10:00"),
+    ("VA104", "4", "LUMEN", "2024-12-01", "400.000.000", "2024-12-01 16:00:00"),
+    ("VA105", "4", "OKTAN", "2024-12-01", "400.000.001", "2024-12-01 16:30:00"),
+    ("VA106", "77", "OKTAN", "2024-12-02", "150.000.000", "2024-12-02 11:45:00"),
 ]
 
-# Seed service tickets: service_ticket, vin, customer_id, model,
-# service_date, service_type, created_at.
+
+def _visit(code: str, count: int, vin: str, customer: str, model: str, day: str) -> list[tuple[str, ...]]:
+    """``count`` tickets of one vehicle on one day."""
+    return [(f"{code}{n:02d}-seed", vin, customer, model, day, "PM", f"{day} 08:{n:02d}:00") for n in range(count)]
+
+
+# Seed service tickets, enough on a day for each priority; the last owner is unknown.
 SEED_TICKETS = [
-    ("T001-aaa1", "V2", "3", "BRAVO", "2025-07-11", "BP", "2025-07-11 08:00:00.001"),
-    ("T002-bbb2", "V3", "4", "COSMO", "2025-08-04", "PM", "2025-08-04 08:00:00.002"),
-    ("T003-ccc3", "V9", "5", "ALFA", "2026-09-10", "GR", "2026-09-10 08:00:00.003"),
+    *_visit("L", 1, "VA100", "2", "TERRA", "2025-02-05"),
+    *_visit("M", 5, "VA101", "1", "TERRA", "2025-02-03"),
+    *_visit("H", 11, "VA104", "4", "LUMEN", "2025-02-04"),
+    *_visit("U", 1, "VA106", "77", "OKTAN", "2025-02-06"),
 ]
 
 SEEDS = {
@@ -46,7 +55,3 @@ def seed_rows(spark: SparkSession, table: str) -> DataFrame:
     rows, schema = SEEDS[table]
     return spark.createDataFrame(rows, schema)
 
-
-def append_values(table: DataFrame, rows: DataFrame) -> DataFrame:
-    """Append literal rows to a staging frame by column name, unchecked."""
-    return table.unionByName(rows)

@@ -4,6 +4,7 @@ nothing, a second drop that moves a customer, and mart upserts."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
@@ -24,15 +25,15 @@ from starmart.sources.tables import (
 
 LOAD_TIME = dt.datetime(2026, 3, 2, 1, 0)
 # Names, addresses and drop files below are made up for the test.
-# The seed drop: a byte-order mark, a quoted comma and three spellings of "street".
+# The first drop: a byte-order mark, columns in another order, doubled quotes
+# and a line break in a quoted field.
 SEED_DROP = (
-    "\ufeffid,customer_id,address,city,province,created_at\n"
-    '1,1,"Jalan Melati V, RT 1/RW 2",Depok,Jawa Barat,2026-03-01 12:00:00.012\n'
-    "2,3,Jl Kenari Asri,Bogor,Jawa Barat,2026-03-01 12:00:00.012\n"
-    "3,4,Jl. Cempaka 2 No 7,JAKARTA BARAT,DKI JAKARTA,2026-03-01 12:00:00.012\n"
-    "4,6,Menara Biru Jalan Bahari 9,Jakarta Timur,DKI Jakarta,2026-03-01 12:00:00.012\n"
+    "\ufeffcreated_at,id,customer_id,address,city,province\r\n"
+    '2026-02-11 06:30:00,900,2,"Komplek Jalan Anggrek, blok ""C""",Medan,Sumatera Utara\r\n'
+    '2026-02-11 06:31:00,901,5,"Jl. Rawa\n Pening/12",semarang,Jawa Tengah\r\n'
+    "2026-02-11 06:32:00,902,1,Jalan Pahlawan 8,Surabaya,Jawa Timur\r\n"
 )
-SECOND_DROP = "id,customer_id,address,city,province,created_at\n5,3,Jl Baru 1,Bogor,Jawa Barat,2026-04-01 10:00:00\n"
+SECOND_DROP = "id,customer_id,address,city,province,created_at\n903,1,Gang Mawar 3,Malang,Jawa Timur,2026-04-01 10:00:00\n"
 
 
 def _files(spark, *bodies):
@@ -68,43 +69,43 @@ def test_golden_dimension(spark, golden):
     dim = store.read("dim_customer", DIM_CUSTOMER).orderBy("customer_sk").collect()
     got = [(r.customer_sk, r.src_customer_id, r.name, r.dob, r.address, r.city, r.province) for r in dim]
     assert got == [
-        (1, 1, "Adi", dt.date(1997, 6, 5), "jl melati v rt 1rw 2", "DEPOK", "JAWA BARAT"),
-        (2, 2, "Bayu", dt.date(2002, 2, 20), None, None, None),
-        (3, 3, "Citra", dt.date(1981, 10, 17), "jl kenari asri", "BOGOR", "JAWA BARAT"),
-        (4, 4, "Dewi", dt.date(1994, 2, 16), "jl cempaka 2 no 7", "JAKARTA BARAT", "DKI JAKARTA"),
-        (5, 5, "Eka", dt.date(1900, 1, 1), None, None, None),
-        (6, 6, "PT Armada", None, "menara biru jl bahari 9", "JAKARTA TIMUR", "DKI JAKARTA"),
+        (1, 1, "Adi", dt.date(1997, 6, 5), "jl pahlawan 8", "SURABAYA", "JAWA TIMUR"),
+        (2, 2, "Bayu", dt.date(2002, 2, 20), "komplek jl anggrek blok c", "MEDAN", "SUMATERA UTARA"),
+        (3, 3, "Citra", dt.date(1981, 10, 17), None, None, None),
+        (4, 4, "Dewi", dt.date(1994, 2, 16), None, None, None),
+        (5, 5, "Eka", dt.date(1900, 1, 1), "jl rawa pening12", "SEMARANG", "JAWA TENGAH"),
+        (6, 6, "PT Armada", None, None, None, None),
     ]
-    assert counts["customer_addresses"] == 4
+    assert counts["customer_addresses"] == 3
 
 
 def test_golden_facts(spark, golden):
     store, _ = golden
     sales = store.read("fact_sales", FACT_SALES).collect()
-    assert len(sales) == 5
-    assert sum(r.price for r in sales) == 2_160_000_000
-    assert sorted(r.sales_sk for r in sales) == [1, 2, 3, 4, 5]
-    v3 = [r for r in sales if r.vin == "V3"][0]
-    assert v3.transaction_date == dt.datetime(2025, 5, 22, 10, 0, 0, 120000)
-    assert v3.dw_inserted_at == LOAD_TIME
-    tickets = store.read("fact_after_sales", FACT_AFTER_SALES).collect()
-    assert len(tickets) == 3
+    assert sorted(r.vin for r in sales) == ["VA100", "VA101", "VA102", "VA103", "VA104", "VA105"]
+    assert sum(r.price for r in sales) == 1_500_000_001
+    assert sorted(r.sales_sk for r in sales) == [1, 2, 3, 4, 5, 6]
+    half = [r for r in sales if r.vin == "VA101"][0]
+    assert half.transaction_date == dt.datetime(2024, 11, 5, 14, 25, 0, 500000)
+    assert half.dw_inserted_at == LOAD_TIME
+    assert store.read("fact_after_sales", FACT_AFTER_SALES).count() == 17
 
 
 def test_golden_marts(spark, golden):
     store, _ = golden
     sales = {tuple(r) for r in store.read("mart_sales_monthly", MART_SALES).collect()}
     assert sales == {
-        (dt.date(2025, 3, 1), "MEDIUM", "ALFA", 350_000_000),
-        (dt.date(2025, 5, 19), "HIGH", "BRAVO", 430_000_000),
-        (dt.date(2025, 5, 22), "HIGH", "COSMO", 600_000_000),
-        (dt.date(2025, 8, 2), "MEDIUM", "DUNE", 780_000_000),
+        (dt.date(2024, 11, 5), "LOW", "TERRA", 100_000_000),
+        (dt.date(2024, 11, 6), "LOW", "LUMEN", 250_000_000),
+        (dt.date(2024, 11, 6), "MEDIUM", "LUMEN", 250_000_001),
+        (dt.date(2024, 12, 1), "MEDIUM", "LUMEN", 400_000_000),
+        (dt.date(2024, 12, 1), "HIGH", "OKTAN", 400_000_001),
     }
     prio = {tuple(r) for r in store.read("mart_customer_priority", MART_PRIORITY).collect()}
     assert prio == {
-        (dt.date(2025, 7, 11), "V2", 3, "Citra", "jl kenari asri", 1, "LOW"),
-        (dt.date(2025, 8, 4), "V3", 4, "Dewi", "jl cempaka 2 no 7", 1, "LOW"),
-        (dt.date(2026, 9, 10), "V9", 5, "Eka", None, 1, "LOW"),
+        (dt.date(2025, 2, 5), "VA100", 2, "Bayu", "komplek jl anggrek blok c", 1, "LOW"),
+        (dt.date(2025, 2, 3), "VA101", 1, "Adi", "jl pahlawan 8", 5, "MED"),
+        (dt.date(2025, 2, 4), "VA104", 4, "Dewi", None, 11, "HIGH"),
     }
 
 
@@ -114,13 +115,15 @@ def test_rerun_changes_nothing_and_second_drop_adds_a_version(spark, golden):
     P.run_elt(store, _files(spark, SEED_DROP), _staging(spark), LOAD_TIME)
     assert _tables(store) == before
 
+    # A write that was stopped left a version folder without its end marker.
+    os.makedirs(f"{store.path('mart_sales_monthly')}/version=9")
     P.run_elt(store, _files(spark, SEED_DROP, SECOND_DROP), _staging(spark), LOAD_TIME)
-    dim = store.read("dim_customer", DIM_CUSTOMER).where("src_customer_id = 3").collect()
-    assert sorted((r.customer_sk, r.address) for r in dim) == [(3, "jl kenari asri"), (7, "jl baru 1")]
-    sales = store.read("fact_sales", FACT_SALES).where("vin = 'V2'").collect()
-    assert [r.customer_sk for r in sales] == [3]
-    prio = store.read("mart_customer_priority", MART_PRIORITY).where("vin = 'V2'").collect()
-    assert [(r.customer_name, r.address, r.count_service) for r in prio] == [("Citra", "jl baru 1", 1)]
+    dim = store.read("dim_customer", DIM_CUSTOMER).where("src_customer_id = 1").collect()
+    assert sorted((r.customer_sk, r.address) for r in dim) == [(1, "jl pahlawan 8"), (7, "gang mawar 3")]
+    sales = store.read("fact_sales", FACT_SALES).where("vin = 'VA101'").collect()
+    assert [r.customer_sk for r in sales] == [1]
+    prio = store.read("mart_customer_priority", MART_PRIORITY).where("vin = 'VA101'").collect()
+    assert [(r.customer_name, r.address, r.count_service) for r in prio] == [("Adi", "gang mawar 3", 5)]
 
 
 def test_sales_mart_upsert_replaces_totals(spark):
@@ -158,3 +161,12 @@ def test_catalog_layers_name_the_stored_tables(spark, golden):
     assert spark.sql("SELECT count(*) FROM datawarehouse.fact_sales").first()[0] == store.read(
         "fact_sales", FACT_SALES
     ).count()
+
+
+def test_new_files_show_in_the_next_read(spark):
+    from starmart.sources.tables import read_input
+
+    folder = tempfile.mkdtemp(prefix="starmart-inputs-")
+    for rows in (10, 30):
+        spark.range(rows).write.mode("overwrite").parquet(f"{folder}/later.parquet")
+        assert read_input(spark, folder, "later").count() == rows
