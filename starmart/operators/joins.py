@@ -1,11 +1,10 @@
 """Lookup joins that stay balanced when a few keys hold many rows.
 
 A fact table often has hot keys: one fleet customer can hold a large share of
-all service tickets. In a shuffle join every row of a key goes to one task,
-so such a key would make one task as large as a third of the job. Here the
-hot keys are found on a small sample, their few lookup rows are broadcast,
-and their fact rows are joined where they lie, without a shuffle; all other
-keys take the ordinary join that Spark plans.
+all service tickets. In a plain shuffle join every row of a key goes to one
+task. Here each key is dealt to several tasks: fact rows by a hash of their
+content, while the much smaller lookup table is repeated for each of them. The
+fact table is read once, and the plan does not depend on the data.
 """
 
 from __future__ import annotations
@@ -13,45 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key counts as hot when it holds at least this share of the sampled rows;
-# by construction there are at most 1 / HOT_SHARE such keys.
-HOT_SHARE = 0.01
-SAMPLE_FRACTION = 0.01
-SAMPLE_SEED = 17
-
-
-def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE, fraction: float = SAMPLE_FRACTION) -> list:
-    """Non-NULL keys holding at least ``share`` of a sample of ``df``'s rows.
-
-    One pass of Spark's frequent-items sketch over a sample of the key
-    column; it may add a few keys below ``share`` (harmless: they only take
-    the broadcast path) but returns at most ``1 / share`` keys, so the list
-    is small by construction.
-    """
-    keys = df.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=SAMPLE_SEED)
-    found = keys.stat.freqItems([key], support=share).first()
-    return sorted(v for v in (found[0] or []) if v is not None)
+# Tasks that the rows of one key are dealt to, and copies made of the lookup rows.
+PARTS = 8
+_PART = "__lookup_part"
 
 
 def lookup_join(
-    left: DataFrame,
-    right: DataFrame,
-    left_key: str,
-    right_key: str,
-    how: str = "inner",
-    hot: list | None = None,
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "inner", parts: int = PARTS
 ) -> DataFrame:
     """Join ``left`` to ``right``, whose ``right_key`` is unique, on
-    ``left_key = right_key``; rows of hot keys are joined against a broadcast
-    of their own lookup rows (at most one per hot key)."""
-    hot = hot_keys(left, left_key) if hot is None else hot
-    cond = left[left_key] == right[right_key]
-    if not hot:
-        return left.join(right, cond, how)
-    is_hot = F.coalesce(F.col(left_key).isin(hot), F.lit(False))
-    hot_left = left.where(is_hot)
-    cold_left = left.where(~is_hot)
-    hot_right = right.where(F.col(right_key).isin(hot))
-    hot_part = hot_left.join(F.broadcast(hot_right), hot_left[left_key] == hot_right[right_key], how)
-    cold_part = cold_left.join(right, cold_left[left_key] == right[right_key], how)
-    return hot_part.unionByName(cold_part)
+    ``left_key = right_key`` (``how`` is inner or left)."""
+    dealt = left.withColumn(_PART, F.pmod(F.xxhash64(*left.columns), F.lit(parts)).cast("int"))
+    copies = right.withColumn(_PART, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    same = (dealt[left_key] == copies[right_key]) & (dealt[_PART] == copies[_PART])
+    return dealt.join(copies, same, how).drop(_PART)

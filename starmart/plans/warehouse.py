@@ -301,26 +301,17 @@ class FactLoad:
     dropped: DataFrame
 
 
-# Up to this many distinct months the month list is applied as a literal
-# partition filter; a calendar of months is small, so more only happens with
-# corrupt dates, and then a broadcast semi-join is used instead.
-MAX_LISTED_MONTHS = 1_200
-
-
 def _in_months(stored: DataFrame, incoming: DataFrame, date_column: str) -> DataFrame:
     """Stored facts restricted to the months of ``incoming``.
 
-    ``stored`` carries its month partition column. The incoming months are
-    counted first; a bounded list becomes a literal filter on the partition
-    column, so only those months' files are read at all.
+    ``stored`` carries its month partition column. The calendar bounds the
+    months (four-digit years have 120,000), so they are broadcast, and Spark
+    reads only the files of those partitions.
     """
     month = [c for c in stored.columns if c.endswith("_month")]
     if not month:
         return stored
     months = incoming.select(F.trunc(date_column, "month").alias(month[0])).distinct()
-    if months.count() <= MAX_LISTED_MONTHS:
-        listed = [r[0] for r in months.collect()]
-        return stored.where(F.col(month[0]).isin(listed)).drop(month[0])
     return stored.join(F.broadcast(months), month[0], "left_semi").drop(month[0])
 
 

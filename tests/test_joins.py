@@ -1,18 +1,11 @@
-"""Hot-key lookups return exactly what a plain join returns."""
+"""The lookup join returns exactly what a plain join returns and deals out hot keys."""
 
 from __future__ import annotations
 
-from conftest import bag
-from starmart.operators.joins import hot_keys, lookup_join
-
+from pyspark.sql import functions as F
 
-def test_hot_keys_are_found_and_bounded(spark):
-    # One key holds half of the rows, as a fleet customer might.
-    rows = [(7,)] * 50_000 + [(i,) for i in range(50_000)] + [(None,)] * 1000
-    df = spark.createDataFrame(rows, "k bigint")
-    hot = hot_keys(df, "k", share=0.05)
-    assert 7 in hot and len(hot) <= 20
-    assert len(hot_keys(df, "k", share=0.001)) <= 1000
+from conftest import bag
+from starmart.operators.joins import lookup_join
 
 
 def test_lookup_join_equals_plain_join(spark):
@@ -21,6 +14,15 @@ def test_lookup_join_equals_plain_join(spark):
     right = spark.createDataFrame([(i, f"r{i}") for i in range(40)], "rk bigint, w string")
     for how in ("inner", "left"):
         want = bag(left.join(right, left.k == right.rk, how).collect())
-        got = bag(lookup_join(left, right, "k", "rk", how).collect())
-        assert got == want, how
-        assert bag(lookup_join(left, right, "k", "rk", how, hot=[]).collect()) == want
+        assert bag(lookup_join(left, right, "k", "rk", how).collect()) == want, how
+
+
+def test_rows_of_one_key_go_to_several_tasks(spark):
+    left = spark.range(20_000).select(F.lit(7).alias("k"), "id")
+    right = spark.createDataFrame([(7, "x")], "rk int, w string").hint("merge")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sizes = lookup_join(left, right, "k", "rk").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert len(sizes) >= 3 and max(r["count"] for r in sizes) < 12_000
