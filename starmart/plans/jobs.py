@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import rules as R
@@ -532,3 +532,20 @@ def run_elt(spark: SparkSession, tables_dir: str) -> DataFrame:
         LOAD_TIME,
     )
     return spark.createDataFrame(list(counts.items()), "table_name string, rows_after bigint")
+
+
+def customer_versions_per_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions and first-time customers that each load time added to the dimension, with the running total.
+
+    A NULL load time counts as the earliest.
+    """
+    dim = load_dim_customer(spark, tables_dir)
+    first = dim.groupBy("src_customer_id").agg(F.min(F.struct("dw_inserted_at")).alias("first"))
+    versions = dim.groupBy("dw_inserted_at").agg(F.count(F.lit(1)).alias("new_versions"))
+    customers = first.groupBy("first.dw_inserted_at").agg(F.count("src_customer_id").alias("new_customers"))
+    both = versions.withColumn("new_customers", F.lit(0)).unionByName(customers.withColumn("new_versions", F.lit(0)))
+    loads = both.groupBy("dw_inserted_at").agg(
+        F.sum("new_versions").alias("new_versions"), F.sum("new_customers").alias("new_customers")
+    )
+    # One row per load, so a window over all of them stays small.
+    return loads.withColumn("total_versions", F.sum("new_versions").over(Window.orderBy("dw_inserted_at")))
