@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.repeats import keyed_texts
 from starmart.llm.similar_sets import (
+    alike_in_front,
     describe_sets,
     hub_pairs,
     learn_order,
@@ -62,7 +63,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     shared = shared_tokens(describe_sets(keyed, False, order, signatures=True)).checkpoint()
 
     places = members.groupBy("set").agg(F.min("row_key").alias("row_key"))
-    links = matching(hub_pairs(shared), keyed, places, by_line=False)
+    links = matching(alike_in_front(hub_pairs(shared), shared), keyed, places, by_line=False)
     groups = connected(links)
 
     grouped = shared.join(groups, shared["set"] == groups["node"], "left").select(
@@ -77,7 +78,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         may_match(F.col("x.size"), F.col("x.place"), F.col("y.size"), F.col("y.place"))
     )
     pairs = pairs.select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b")).distinct()
-    rest = matching(pairs, keyed, places, by_line=False)
+    rest = matching(alike_in_front(pairs, shared), keyed, places, by_line=False)
     groups = connected(links.unionByName(rest))
 
     rooted = members.join(groups, members["set"] == groups["node"], "left").select(

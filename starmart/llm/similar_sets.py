@@ -254,6 +254,21 @@ def hub_pairs(shared: DataFrame) -> DataFrame:
     return met.select(F.least("set", "hub.set").alias("a"), F.greatest("set", "hub.set").alias("b")).distinct()
 
 
+def alike_in_front(pairs: DataFrame, shared: DataFrame) -> DataFrame:
+    """The pairs that may still match after all their first, rarest tokens are compared.
+
+    Where the first tokens of one set end before those of the other, each of
+    them is settled: the sets have it in common here or not at all. Only the
+    tokens behind can add to what is counted. Small sets are joined by subsets
+    and pass.
+    """
+    own, other = (shared.select(F.col("set").alias(c), "token", F.col("size").alias(f"size_{c}")) for c in "ab")
+    common = pairs.join(own, "a").join(other, ["b", "token"]).groupBy("a", "b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("common"))
+    behind = F.ceil(SIMILAR_PERCENT * F.greatest("size_a", "size_b") / 100) - 1
+    enough = (100 + SIMILAR_PERCENT) * (F.col("common") + behind) >= SIMILAR_PERCENT * (F.col("size_a") + F.col("size_b"))
+    return common.where(enough | (F.least("size_a", "size_b") <= MOST_SMALL * 100 // SIMILAR_PERCENT)).select("a", "b")
+
+
 def matching(pairs: DataFrame, keyed: DataFrame, places: DataFrame, by_line: bool) -> DataFrame:
     """The pairs whose sets are similar enough, by their full contents.
 
