@@ -1,9 +1,9 @@
 """Catalog databases and tables over a warehouse store.
 
 Registers the three layers (``staging``, ``datawarehouse``, ``datamart``)
-as databases and each stored table as an external Parquet table, so users
-query them by name with ``spark.table`` or SQL. A replaced table (a mart) is
-pointed at its newest version folder.
+as databases and their nine tables as external Parquet tables, so users query
+them by name with ``spark.table`` or SQL. A replaced table (a mart) is pointed
+at its newest version folder.
 """
 
 from __future__ import annotations
@@ -29,29 +29,31 @@ def _ddl_columns(schema) -> str:
 
 
 def create_layers(spark: SparkSession, store: TableStore) -> list[str]:
-    """Create the layer databases and register every table the store holds;
-    returns the qualified names registered."""
+    """Create the layer databases and all their tables, empty where the store
+    holds no rows yet; returns the qualified names.
+
+    Tables that are registered already stay: they gain the partitions added
+    since, and a mart is pointed at its newest version.
+    """
     schemas = {**STAGING_SCHEMAS, **WAREHOUSE_SCHEMAS, **MART_SCHEMAS}
     registered = []
     for database, tables in LAYERS.items():
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
         for name in tables:
-            if not store.exists(name):
-                continue
-            location = store.current_location(name)
             qualified = f"{database}.{name}"
-            spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-            partitioned = location == store.path(name)
-            columns = _ddl_columns(schemas[name])
-            if partitioned:
+            columns, partitions = _ddl_columns(schemas[name]), ""
+            # A mart without a version starts at a folder below the first one.
+            location = store.current_location(name) if store.exists(name) else f"{store.path(name)}/version=0"
+            if name not in MART_SCHEMAS:
+                location = store.path(name)
                 extra = store.partition_columns(name)
                 columns += ", " + ", ".join(f"`{c}` {t}" for c, t in extra)
-                spark.sql(
-                    f"CREATE TABLE {qualified} ({columns}) USING parquet "
-                    f"PARTITIONED BY ({', '.join(c for c, _ in extra)}) LOCATION '{location}'"
-                )
+                partitions = f"PARTITIONED BY ({', '.join(c for c, _ in extra)})"
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({columns}) USING parquet {partitions} LOCATION '{location}'")
+            if name in MART_SCHEMAS:
+                spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
+            elif store.exists(name):
                 spark.sql(f"MSCK REPAIR TABLE {qualified}")
-            else:
-                spark.sql(f"CREATE TABLE {qualified} ({columns}) USING parquet LOCATION '{location}'")
+            spark.catalog.refreshTable(qualified)
             registered.append(qualified)
     return registered

@@ -151,16 +151,23 @@ def test_priority_mart_upsert_keeps_name_and_takes_null_address(spark):
     assert got == {(d, "ABC", 1, "Old", None, 6, "MED"), (d, None, 2, "N", "z", 3, "LOW")}
 
 
-def test_catalog_layers_name_the_stored_tables(spark, golden):
+def test_catalog_layers_name_all_tables_and_follow_the_store(spark, golden):
     from starmart.sources.catalog import create_layers
 
     store, _ = golden
     names = create_layers(spark, store)
-    assert "datamart.mart_sales_monthly" in names and "datawarehouse.fact_sales" in names
-    assert spark.table("datamart.mart_sales_monthly").count() == store.read("mart_sales_monthly", MART_SALES).count()
-    assert spark.sql("SELECT count(*) FROM datawarehouse.fact_sales").first()[0] == store.read(
-        "fact_sales", FACT_SALES
-    ).count()
+    assert len(names) == 9
+    assert spark.table("staging.sales_raw").count() == 0
+    assert spark.table("datawarehouse.fact_sales").count() == store.read("fact_sales", FACT_SALES).count()
+
+    mart = store.read("mart_sales_monthly", MART_SALES)
+    rows = mart.count()
+    assert spark.table("datamart.mart_sales_monthly").count() == rows
+    store.replace("mart_sales_monthly", mart.unionAll(mart))
+    store.append("sales_raw", seed_rows(spark, "sales_raw"))
+    assert create_layers(spark, store) == names
+    assert spark.table("datamart.mart_sales_monthly").count() == 2 * rows
+    assert spark.table("staging.sales_raw").count() == seed_rows(spark, "sales_raw").count()
 
 
 def test_new_files_show_in_the_next_read(spark):
