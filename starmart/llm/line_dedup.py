@@ -37,7 +37,7 @@ def later_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     first = lines.groupBy("set").agg(
         F.min(F.struct("id", "row_key", "line")).alias("first"), F.first(F.struct("even", "odd")).alias("parity")
     )
-    shared = shared.drop("hubs").join(first, "set").checkpoint()
+    shared = shared.drop("lead").join(first, "set").checkpoint()
     first = first.drop("parity")
 
     places = shared.select("set", "first", F.col("first.row_key").alias("row_key")).distinct()

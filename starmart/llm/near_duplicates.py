@@ -6,15 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.repeats import keyed_texts
-from starmart.llm.similar_sets import (
-    alike_in_front,
-    describe_sets,
-    hub_pairs,
-    learn_order,
-    matching,
-    may_match,
-    shared_tokens,
-)
+from starmart.llm.similar_sets import describe_sets, learn_order, linked_sets, shared_tokens
 from starmart.llm.text import free_name, row_key
 
 
@@ -46,52 +38,39 @@ def connected(edges: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: key, ``n_shingles``, ``component_id``, ``row_key`` and ``group_key``.
+    """One row per document: key, ``n_shingles``, ``n_links``, ``component_id``, ``row_key`` and ``group_key``.
 
     Documents link if their sets of distinct 5-word shingles share 80% of their
-    union; ``component_id`` is the smallest key reachable by links. Documents
-    of one set are joined as one. Sets are first compared with two hubs for
-    each token they share, which links a group of copies in a number of pairs
-    that grows with its size. Only sets that are still in different groups are
-    then compared with each other. NULL and blank texts are empty sets, linked
-    with nothing; exact repeated rows are copies. Where keys repeat, ``row_key``
-    and ``group_key`` still tell rows and groups apart. Other columns are left out.
+    union. ``n_links`` is the number of other documents that a document links
+    with, copies included; ``component_id`` is the smallest key reachable by
+    links. Documents of one set are compared as one and counted by their number.
+    NULL and blank texts are empty sets, linked with nothing; exact repeated rows
+    are copies. Where keys repeat, ``row_key`` and ``group_key`` still tell rows
+    and groups apart. Other columns are left out.
     """
     keyed = keyed_texts(docs, key, text)
     order = learn_order(keyed, by_line=False)
     members = describe_sets(keyed, False, order, signatures=False).drop("line", "even", "odd").checkpoint()
     shared = shared_tokens(describe_sets(keyed, False, order, signatures=True)).checkpoint()
-
-    places = members.groupBy("set").agg(F.min("row_key").alias("row_key"))
-    links = matching(alike_in_front(hub_pairs(shared), shared), keyed, places, by_line=False)
-    groups = connected(links)
-
-    grouped = shared.join(groups, shared["set"] == groups["node"], "left").select(
-        "token", "set", "size", "place", F.coalesce("root", "set").alias("root")
-    )
-    # Tokens that still connect different groups, and those groups, before any two sets are paired.
-    roots = grouped.select("token", "root").distinct()
-    other = roots.select("token", F.col("root").alias("other")).join(roots, "token").where("root < other")
-    left = other.join(grouped, ["token", "root"]).alias("x")
-    right = grouped.withColumnRenamed("root", "other").alias("y")
-    pairs = left.join(right, ["token", "other"]).where(
-        may_match(F.col("x.size"), F.col("x.place"), F.col("y.size"), F.col("y.place"))
-    )
-    pairs = pairs.select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b")).distinct()
-    rest = matching(alike_in_front(pairs, shared), keyed, places, by_line=False)
-    groups = connected(links.unionByName(rest))
-
-    rooted = members.join(groups, members["set"] == groups["node"], "left").select(
+    links = linked_sets(shared, keyed, members)
+    groups = connected(links.select(F.col("set").alias("a"), F.col("root").alias("b")))
+
+    # Copies of a set link with each other and with all that the set links with.
+    copies = members.where("size > 0").groupBy("set").agg((F.count(F.lit(1)) - 1).alias("n"))
+    counts = copies.where("n > 0").unionByName(links.select("set", "n")).groupBy("set").agg(F.sum("n").alias("n_links"))
+    linked = counts.join(groups, counts["set"] == groups["node"], "left").drop("node")
+    rooted = members.join(linked, "set", "left").select(
         "row_key",
         "id",
         F.col("size").alias("n_shingles"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
         # An empty set is a group of its own.
         F.when(F.col("size") > 0, F.coalesce("root", "set")).otherwise(F.col("row_key")).alias("root"),
         (F.col("size") > 0).alias("some"),
     )
     least = rooted.groupBy("root", "some").agg(F.min("id").alias("component_id"))
     return rooted.join(least, ["root", "some"]).select(
-        F.col("id").alias(key), "n_shingles", "component_id", "row_key", F.col("root").alias("group_key")
+        F.col("id").alias(key), "n_shingles", "n_links", "component_id", "row_key", F.col("root").alias("group_key")
     )
 
 

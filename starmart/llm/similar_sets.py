@@ -8,7 +8,7 @@ joined by their subsets instead, which hardly any other set shares.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from itertools import combinations
 from math import comb
@@ -28,6 +28,10 @@ SIMILAR_PERCENT = 80
 MOST_SMALL = 8
 FREQUENT_TOKENS = 200_000
 _COUNTED_TOGETHER = 4_000_000
+# Sets, and tokens of sets, that are compared with others in one place.
+BLOCK_SETS = 128
+BLOCK_TOKENS = 1_000_000
+_TOKENS_AT_ONCE = 4_096
 
 
 def shingle_sets(texts: pa.Array, by_line: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -236,37 +240,144 @@ def may_match(size: Column, place: Column, other_size: Column, other_place: Colu
 
 
 def shared_tokens(signatures: DataFrame) -> DataFrame:
-    """The rows of ``signatures`` whose token several sets have, with the token's first and last set as ``hubs``."""
+    """The rows of ``signatures`` whose token several sets have, with the least set of the token as ``lead``."""
     order = Window.partitionBy("token").orderBy("set")
     every = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    own = F.struct("set", "size", "place")
     rows = signatures.select(
-        "*", F.lag("set").over(order).alias("before"), F.first(own).over(every).alias("low"), F.last(own).over(every).alias("high")
+        "*", F.lag("set").over(order).alias("before"), F.first("set").over(every).alias("lead"), F.last("set").over(every).alias("last")
     )
-    several = rows.where("low.set != high.set AND (before IS NULL OR before != set)")
-    return several.select("token", "set", "size", "place", F.array("low", "high").alias("hubs"))
+    several = rows.where("lead != last AND (before IS NULL OR before != set)")
+    return several.select("token", "set", "size", "place", "lead")
 
 
-def hub_pairs(shared: DataFrame) -> DataFrame:
-    """Pairs (a, b) of each set with the first and the last set of its tokens, where they may match."""
-    met = shared.select("set", "size", "place", F.explode("hubs").alias("hub"))
-    met = met.where((F.col("set") != F.col("hub.set")) & may_match(F.col("size"), F.col("place"), F.col("hub.size"), F.col("hub.place")))
-    return met.select(F.least("set", "hub.set").alias("a"), F.greatest("set", "hub.set").alias("b")).distinct()
+def _in_blocks(shared: DataFrame) -> DataFrame:
+    """Each set with its first tokens and a ``block`` of sets that mostly share some.
 
+    Any division gives the same links; sets that share tokens are best kept together.
+    """
+    fronts = shared.groupBy("set").agg(F.min("lead").alias("lead"), F.first("size").alias("size"), F.collect_list("token").alias("tokens"))
+    parts = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum("size") / BLOCK_TOKENS))
+    part = F.pmod(F.xxhash64("set"), F.col("parts"))
+    return fronts.join(fronts.groupBy("lead").agg(parts.alias("parts")), "lead").select(
+        "set", "size", "tokens", F.xxhash64("lead", part).alias("block")
+    )
+
+
+def _common(tokens: np.ndarray, sets: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many tokens each set of ``left`` has in common with each of ``right``; both are masks of the sets."""
+    _, codes, counts = np.unique(tokens, return_inverse=True, return_counts=True)
+    several = counts[codes] > 1
+    codes, sets = (np.cumsum(counts > 1) - 1)[codes[several]], sets[several]
+    by = np.argsort(codes, kind="stable")
+    codes, sets = codes[by], sets[by]
+    total = np.zeros((left.sum(), right.sum()), np.int64)
+    for start in range(0, codes[-1] + 1 if len(codes) else 0, _TOKENS_AT_ONCE):
+        some = slice(*np.searchsorted(codes, [start, start + _TOKENS_AT_ONCE]))
+        held = np.zeros((len(left), codes[some][-1] + 1 - start), np.float32)
+        held[sets[some], codes[some] - start] = 1
+        total += (held[left] @ held[right].T).astype(np.int64)
+    return total
+
+
+def _compare_blocks(cells: DataFrame, schema: str, judge: Callable[..., tuple[np.ndarray, ...]]) -> DataFrame:
+    """Compare the sets (set, size, tokens, docs) of block ``a`` with those of block ``b``, for each such pair of blocks.
+
+    ``judge`` gets the masks of both blocks, the common tokens of their sets and
+    the sets' columns. It returns a mask of the sets to send on, and their columns.
+    """
+    held = F.collect_list(F.struct((F.col("block") == F.col("a")).alias("own"), "set", "size", "tokens", "docs"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bounds = batch.column(2).offsets.to_numpy()
+            entries = batch.column(2).values
+            own, ids, sizes, docs = (entries.field(c).to_numpy(zero_copy_only=False) for c in ("own", "set", "size", "docs"))
+            ends = entries.field("tokens").offsets.to_numpy()
+            tokens = entries.field("tokens").values.to_numpy(zero_copy_only=False)
+            found = []
+            for a, b, start, stop in zip(batch.column(0).to_numpy(), batch.column(1).to_numpy(), bounds[:-1], bounds[1:], strict=True):
+                at = slice(start, stop)
+                left = own[at]
+                right = left if a == b else ~left
+                if not (left.any() and right.any()):
+                    continue
+                sets = np.repeat(np.arange(stop - start), np.diff(ends[start : stop + 1]))
+                common = _common(tokens[ends[start] : ends[stop]], sets, left, right)
+                if a == b:
+                    np.fill_diagonal(common, 0)
+                some, *columns = judge(left, right, common, ids[at], sizes[at], docs[at])
+                n = int(some.sum())
+                found.append([np.full(n, a), np.full(n, b), np.where(left, a, b)[some], ids[at][some], *columns])
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], names)
 
-def alike_in_front(pairs: DataFrame, shared: DataFrame) -> DataFrame:
-    """The pairs that may still match after all their first, rarest tokens are compared.
+    names = [column.split()[0] for column in schema.split(", ")]
+    return cells.groupBy("a", "b").agg(held.alias("held")).mapInArrow(compare, schema)
+
+
+def _may_link(left, right, common, ids, sizes, docs) -> tuple[np.ndarray, ...]:
+    """The sets that may still match another one after all first, rarest tokens are compared.
 
     Where the first tokens of one set end before those of the other, each of
     them is settled: the sets have it in common here or not at all. Only the
     tokens behind can add to what is counted. Small sets are joined by subsets
     and pass.
     """
-    own, other = (shared.select(F.col("set").alias(c), "token", F.col("size").alias(f"size_{c}")) for c in "ab")
-    common = pairs.join(own, "a").join(other, ["b", "token"]).groupBy("a", "b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("common"))
-    behind = F.ceil(SIMILAR_PERCENT * F.greatest("size_a", "size_b") / 100) - 1
-    enough = (100 + SIMILAR_PERCENT) * (F.col("common") + behind) >= SIMILAR_PERCENT * (F.col("size_a") + F.col("size_b"))
-    return common.where(enough | (F.least("size_a", "size_b") <= MOST_SMALL * 100 // SIMILAR_PERCENT)).select("a", "b")
+    a, b = sizes[left].astype(np.int64)[:, None], sizes[right].astype(np.int64)[None]
+    behind = -(-SIMILAR_PERCENT * np.maximum(a, b) // 100) - 1
+    enough = (100 + SIMILAR_PERCENT) * (common + behind) >= SIMILAR_PERCENT * (a + b)
+    enough |= np.minimum(a, b) <= MOST_SMALL * 100 // SIMILAR_PERCENT
+    enough &= (common > 0) & (100 * np.minimum(a, b) >= SIMILAR_PERCENT * np.maximum(a, b))
+    some = np.zeros(len(ids), bool)
+    some[left] |= enough.any(axis=1)
+    some[right] |= enough.any(axis=0)
+    return (some,)
+
+
+def _links(left, right, common, ids, sizes, docs) -> tuple[np.ndarray, ...]:
+    """The sets that match others here, the least set that each reaches, and how many documents hold its matches."""
+    link = (100 + SIMILAR_PERCENT) * common >= SIMILAR_PERCENT * (sizes[left].astype(np.int64)[:, None] + sizes[right][None])
+    if left is right:
+        np.fill_diagonal(link, False)
+    n = np.zeros(len(ids), np.int64)
+    n[left] += link @ docs[right]
+    if left is not right:
+        n[right] += link.T @ docs[left]
+    roots, before = ids.copy(), None
+    while before is None or (roots != before).any():
+        before = roots.copy()
+        most = np.iinfo(np.int64).max
+        roots[left] = np.minimum(roots[left], np.where(link, roots[right][None], most).min(axis=1))
+        roots[right] = np.minimum(roots[right], np.where(link, roots[left][:, None], most).min(axis=0))
+    some = n > 0
+    return some, roots[some], n[some]
+
+
+def linked_sets(shared: DataFrame, keyed: DataFrame, members: DataFrame) -> DataFrame:
+    """All links between different sets, summed up: ``set``, a smaller or equal set ``root`` it reaches, and ``n``.
+
+    ``members`` has a row_key and set per document; ``n`` counts the documents
+    whose sets match. A set may have several rows, whose ``n`` add up. Sets are
+    compared block by block, so that a large group of near copies, where nearly
+    every two sets match, never becomes a row per pair.
+    """
+    blocks = _in_blocks(shared).checkpoint()
+    tokens = blocks.select("block", "size", F.explode("tokens").alias("token"))
+    tokens = tokens.groupBy("token", "block").agg(F.min("size").alias("least"), F.max("size").alias("most"), F.count(F.lit(1)).alias("n"))
+    close = [100 * F.col(f"{x}.most") >= SIMILAR_PERCENT * F.col(f"{y}.least") for x, y in ("xy", "yx")]
+    cells = tokens.alias("x").join(tokens.alias("y"), "token").where("x.block < y.block OR x.block = y.block AND x.n > 1").where(close[0] & close[1])
+    cells = cells.select(F.col("x.block").alias("a"), F.col("y.block").alias("b")).distinct()
+
+    met = cells.select("a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("block"))
+    fronts = met.join(blocks, "block").withColumn("docs", F.lit(1).cast("long"))
+    left = _compare_blocks(fronts, "a long, b long, block long, set long", _may_link).checkpoint()
+
+    places = members.groupBy("set").agg(F.min("row_key").alias("row_key"), F.count(F.lit(1)).alias("docs"))
+    wanted = places.join(left.select("set").distinct(), "set").checkpoint()
+    contents = set_contents(with_keys(keyed, wanted.select("row_key").distinct()), by_line=False)
+    contents = contents.dropDuplicates(["set"]).join(wanted.select("set", "docs"), "set").withColumn("size", F.size("tokens"))
+    schema = "a long, b long, block long, set long, root long, n long"
+    return _compare_blocks(left.join(contents, "set"), schema, _links).select("set", "root", "n").checkpoint()
 
 
 def matching(pairs: DataFrame, keyed: DataFrame, places: DataFrame, by_line: bool) -> DataFrame:

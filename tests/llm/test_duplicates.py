@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 import sys
 from collections import defaultdict
@@ -13,6 +14,7 @@ import pytest
 sys.path.insert(0, str(Path(__file__).parent))
 from corpora import edited_copies, passages
 
+from starmart.llm import similar_sets
 from starmart.llm.line_dedup import drop_similar_lines
 from starmart.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from starmart.llm.passages import remove_repeated_passages
@@ -52,6 +54,20 @@ def test_near_duplicate_groups(spark):
     assert kept == sorted({c for _, _, c in groups(rows)})
 
 
+@pytest.mark.parametrize("block", [3, 128])
+def test_every_link_inside_a_group_counts(spark, monkeypatch, block):
+    monkeypatch.setattr(similar_sets, "BLOCK_SETS", block)
+    rnd = random.Random(8)
+    words, rows = [f"w{i}" for i in range(150)], edited_copies(4, 150)
+    for i in range(1000, 1080):
+        near = [f"x{rnd.randrange(10**6)}" if rnd.random() < 0.015 else w for w in words]
+        rows += [(i, " ".join(near))] + [(i + 500, " ".join(near))] * (i % 9 == 0)
+    sets = {d: shingles(t) for d, t in rows}
+    want = {d: sum(similar(own, other) for other in sets.values()) - bool(own) for d, own in sets.items()}
+    found = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA).repartition(5)).collect()
+    assert {r.doc_id: r.n_links for r in found} == want
+
+
 def test_lines_similar_to_earlier_ones_go(spark):
     copies = edited_copies(5, 240)
     rows = [(i, "\n".join(t or "" for _, t in copies[3 * i : 3 * i + 3])) for i in range(len(copies) // 3)] + [(900, None)]
