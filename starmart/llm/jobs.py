@@ -47,7 +47,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document, with those that look live."""
     found = find_secrets(_table(spark, folder, "documents"))
     return found.withColumn("base_sha256", F.sha2("base", 256)).select(
-        "doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans", "n_live", "n_example"
+        "doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans", "n_live", "n_example", "max_owners", "max_repositories"
     )
 
 

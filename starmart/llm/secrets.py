@@ -1,9 +1,10 @@
 """Find credentials in texts and tell live-looking ones from copied examples.
 
 Patterns give candidates in one pass of built-in expressions. A value that
-many owners publish is an example from some documentation; one that only a
-single owner has looks live. That needs the whole corpus: candidates are
-counted by value over distinct owners and repositories.
+several owners publish in several repositories, each in a text of its own, is an
+example from some documentation; any other looks live. A copied document does
+not make its credentials examples. That needs the whole corpus: candidates are
+counted by value over the owners and repositories of distinct texts.
 """
 
 from __future__ import annotations
@@ -45,6 +46,7 @@ KINDS = (
     Kind("random", r"[A-Za-z0-9+/_-]{24,}", least=24, base=False, mixed=True),
 )
 MAX_LIVE_OWNERS = 1
+MAX_LIVE_REPOSITORIES = 1
 
 
 def _spans(text: Column, kind: Kind, order: int) -> Column:
@@ -99,16 +101,19 @@ def find_secrets(
     repository: str = "doc_id",
     kinds: tuple[Kind, ...] = KINDS,
     max_live_owners: int = MAX_LIVE_OWNERS,
+    max_live_repositories: int = MAX_LIVE_REPOSITORIES,
 ) -> DataFrame:
     """One row per document with its credentials.
 
     Columns: the key; ``counts`` (kind to number of spans, base kinds);
     ``base`` and ``spans`` (texts of ``kind:start:end``, base kinds and all);
-    ``n_live`` and ``n_example``, the spans whose value at most
-    ``max_live_owners`` owners have, and the others; ``max_repositories``, the
-    widest spread of one of its values. NULL and empty texts hold no spans. A
-    NULL owner or repository counts as one of its own. Exact repeated rows
-    give equal rows. Other columns of ``docs`` are left out.
+    ``n_example``, the spans whose value more than ``max_live_owners`` owners
+    and more than ``max_live_repositories`` repositories have, and ``n_live``,
+    the others; ``max_owners`` and ``max_repositories``, the widest spread of
+    one of its values. Copies of one text count once, for the least owner and
+    repository that hold it. NULL and empty texts hold no spans. A NULL owner or
+    repository counts as one of its own. Exact repeated rows give equal rows.
+    Other columns of ``docs`` are left out.
     """
     body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     found = F.array_sort(F.concat(*[_spans(body, kind, i) for i, kind in enumerate(kinds)]))
@@ -116,27 +121,30 @@ def find_secrets(
     scanned = docs.select(
         F.col(f"`{key}`").alias("key"),
         row_key(f"`{key}`", f"`{text}`").alias("row_key"),
+        F.xxhash64(body).alias("content"),
         F.coalesce(F.col(f"`{owner}`").cast("string"), F.lit("")).alias("owner"),
         F.coalesce(F.col(f"`{repository}`").cast("string"), F.lit("")).alias("repository"),
         found.alias("found"),
     ).checkpoint()
 
-    each = scanned.select("row_key", "owner", "repository", F.explode("found").alias("span")).withColumn(
+    each = scanned.select("row_key", "content", "owner", "repository", F.explode("found").alias("span")).withColumn(
         "value", F.sha2("span.value", 256)
     )
-    # Partial counts per value and owner first, so a value that stands in many documents is summed, not gathered.
+    # Every step combines before its shuffle, so a value that stands in many documents is summed, not gathered.
     spread = (
-        each.groupBy("value", "owner")
-        .agg(F.approx_count_distinct("repository").alias("repositories"))
+        each.groupBy("value", "content")
+        .agg(F.min(F.struct("owner", "repository")).alias("first"))
         .groupBy("value")
-        .agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories"))
+        .agg(F.countDistinct("first.owner").alias("owners"), F.countDistinct("first.repository").alias("repositories"))
     )
+    example = (F.col("owners") > max_live_owners) & (F.col("repositories") > max_live_repositories)
     judged = (
         each.select("row_key", "span", "value")
         .join(spread, "value")
         .groupBy("row_key")
         .agg(
-            F.collect_set(F.struct("span", (F.col("owners") <= max_live_owners).alias("live"))).alias("judged"),
+            F.collect_set(F.struct("span", (~example).alias("live"))).alias("judged"),
+            F.max("owners").alias("max_owners"),
             F.max("repositories").alias("max_repositories"),
         )
     )
@@ -155,5 +163,6 @@ def find_secrets(
         _listed(F.transform(kept, lambda s: s["span"]), kinds).alias("spans"),
         n_live.alias("n_live"),
         (F.size(kept) - n_live).alias("n_example"),
+        F.coalesce("max_owners", F.lit(0)).alias("max_owners"),
         F.coalesce("max_repositories", F.lit(0)).alias("max_repositories"),
     )
