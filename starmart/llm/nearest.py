@@ -47,11 +47,13 @@ def search_block(
     to_queries = np.sqrt(np.maximum(lengths2 + radius2 - 2 * (pivots @ queries.T.astype(float)), 0))
     # Sums below 2**53 are exact as floating point numbers, which multiply faster.
     exact = rows.astype(float) if radius2 < 2**52 and lengths2.max(initial=0) < 2**52 else rows
+    # Only more than k scores tell which of the other rows can still be left out.
+    look = max(FIRST_LOOK, k + 1)
     for q, query in enumerate(queries.astype(exact.dtype)):
         apart = np.abs(to_rows - to_queries[:, q : q + 1]).max(axis=0)
         most = (lengths2[q] + radius2 - apart**2) / 2 + 1e-6 * (1 + lengths2[q] + radius2)
         most[ids == query_ids[q]] = -np.inf
-        first = np.argpartition(-most, FIRST_LOOK)[:FIRST_LOOK] if len(most) > FIRST_LOOK else np.arange(len(most))
+        first = np.argpartition(-most, look)[:look] if len(most) > look else np.arange(len(most))
         scores = exact[first] @ query
         if len(first) > k and len(first) < len(most):
             least = np.partition(scores, -k)[-k]
