@@ -362,14 +362,16 @@ def linked_sets(shared: DataFrame, keyed: DataFrame, members: DataFrame) -> Data
     every two sets match, never becomes a row per pair.
     """
     blocks = _in_blocks(shared).checkpoint()
-    tokens = blocks.select("block", "size", F.explode("tokens").alias("token"))
-    tokens = tokens.groupBy("token", "block").agg(F.min("size").alias("least"), F.max("size").alias("most"), F.count(F.lit(1)).alias("n"))
-    close = [100 * F.col(f"{x}.most") >= SIMILAR_PERCENT * F.col(f"{y}.least") for x, y in ("xy", "yx")]
-    cells = tokens.alias("x").join(tokens.alias("y"), "token").where("x.block < y.block OR x.block = y.block AND x.n > 1").where(close[0] & close[1])
-    cells = cells.select(F.col("x.block").alias("a"), F.col("y.block").alias("b")).distinct()
-
-    met = cells.select("a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("block"))
-    fronts = met.join(blocks, "block").withColumn("docs", F.lit(1).cast("long"))
+    # Each set meets only blocks where a set with one of its tokens may match it.
+    own = shared.join(blocks.select("set", "block"), "set")
+    others = own.groupBy("token", F.col("block").alias("other")).agg(
+        F.min("size").alias("least"), F.max("size").alias("most"), F.max(F.col("size") - F.col("place")).alias("rest"), F.count(F.lit(1)).alias("n")
+    )
+    close = (100 * F.col("most") >= SIMILAR_PERCENT * F.col("size")) & (100 * F.col("size") >= SIMILAR_PERCENT * F.col("least"))
+    close &= (100 + SIMILAR_PERCENT) * F.least(F.col("size") - F.col("place"), "rest") >= SIMILAR_PERCENT * (F.col("size") + F.col("least"))
+    met = own.join(others, "token").where("block != other OR n > 1").where(close)
+    met = met.select(F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"), "set").distinct()
+    fronts = met.join(blocks, "set").withColumn("docs", F.lit(1).cast("long"))
     left = _compare_blocks(fronts, "a long, b long, block long, set long", _may_link).checkpoint()
 
     places = members.groupBy("set").agg(F.min("row_key").alias("row_key"), F.count(F.lit(1)).alias("docs"))
