@@ -2,9 +2,10 @@
 
 A fact table often has hot keys: one fleet customer can hold a large share of
 all service tickets. In a plain shuffle join every row of a key goes to one
-task. Here each key is dealt to several tasks: fact rows by a hash of their
-content, while the much smaller lookup table is repeated for each of them. The
-fact table is read once, and the plan does not depend on the data.
+task. A lookup table of a known small size is therefore sent to every task, and
+the fact table is not shuffled at all. Beyond that size each key is dealt to
+several tasks: fact rows by a hash of their content, while the much smaller
+lookup table is repeated for each of them. Either way the fact table is read once.
 """
 
 from __future__ import annotations
@@ -12,16 +13,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Lookup tables of up to this many rows, a few numbers each, are broadcast (about 50 MB).
+BROADCAST_ROWS = 1_000_000
 # Tasks that the rows of one key are dealt to, and copies made of the lookup rows.
 PARTS = 8
 _PART = "__lookup_part"
 
 
 def lookup_join(
-    left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "inner", parts: int = PARTS
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    how: str = "inner",
+    parts: int = PARTS,
+    at_most: int | None = None,
 ) -> DataFrame:
     """Join ``left`` to ``right``, whose ``right_key`` is unique, on
-    ``left_key = right_key`` (``how`` is inner or left)."""
+    ``left_key = right_key`` (``how`` is inner or left).
+
+    ``at_most`` is a number of rows that ``right`` is known not to exceed, such
+    as the count of the stored table it comes from; without it ``right`` is
+    never broadcast.
+    """
+    if at_most is not None and at_most <= BROADCAST_ROWS:
+        return left.join(F.broadcast(right), left[left_key] == right[right_key], how)
     dealt = left.withColumn(_PART, F.pmod(F.xxhash64(*left.columns), F.lit(parts)).cast("int"))
     copies = right.withColumn(_PART, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     same = (dealt[left_key] == copies[right_key]) & (dealt[_PART] == copies[_PART])

@@ -246,7 +246,7 @@ def key_to_latest(typed: DataFrame, dim: DataFrame, id_col: str = "customer_key"
     NULL, unreadable or unknown drop out. Adds ``customer_sk`` and
     ``src_customer_id``."""
     latest = latest_versions(dim).withColumnRenamed("src_customer_id", "__src_id")
-    joined = lookup_join(typed, latest, id_col, "__src_id", "inner")
+    joined = lookup_join(typed, latest, id_col, "__src_id", "inner", at_most=dim.count())
     return joined.withColumnRenamed("__src_id", "src_customer_id")
 
 
@@ -328,14 +328,14 @@ def _plan_fact_load(
     start_key: int,
     date_column: str,
 ) -> FactLoad:
-    latest = latest_versions(dim)
+    latest, versions = latest_versions(dim), dim.count()
     lookup = latest.withColumnRenamed("src_customer_id", "__src_id")
     # Left join: rows of unknown customers stay, with a NULL key, so the
     # dropped rows come from the same stored copy as the loaded ones. Rows
     # whose id is NULL or unreadable skip the join instead of all hashing to
     # one reducer.
     readable = typed.where(F.col("customer_key").isNotNull())
-    looked_up = lookup_join(readable, lookup, "customer_key", "__src_id", "left").drop("__src_id")
+    looked_up = lookup_join(readable, lookup, "customer_key", "__src_id", "left", at_most=versions).drop("__src_id")
     unreadable = typed.where(F.col("customer_key").isNull()).withColumn(
         "customer_sk", F.lit(None).cast("bigint")
     )
@@ -353,11 +353,10 @@ def _plan_fact_load(
         # natural id: a rerun adds nothing, real repeats stay repeated, and a
         # new customer version does not make stored facts look new. Only the
         # stored months that incoming rows fall in can hold copies of them.
-        seen = _in_months(stored, accepted, date_column).join(
-            dim.select("customer_sk", "src_customer_id"), "customer_sk"
-        )
+        ids = dim.select(F.col("customer_sk").alias("__sk"), "src_customer_id")
+        seen = lookup_join(_in_months(stored, accepted, date_column), ids, "customer_sk", "__sk", at_most=versions)
         extra = accepted.select(*business).exceptAll(seen.select(*business))
-        accepted = extra.join(latest, "src_customer_id")
+        accepted = lookup_join(extra, lookup, "src_customer_id", "__src_id", at_most=versions)
         fresh_input = False
     rows = conform(
         accepted.withColumns({"dw_inserted_at": load_time_literal(load_time), key: F.lit(None)}), schema
