@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.byte_bpe import token_digests
+from starmart.llm.centroids import cluster_vectors
+from starmart.llm.divergence import source_divergence
 from starmart.llm.language import fit_language_model, identify_languages
 from starmart.llm.line_dedup import line_report
 from starmart.llm.mixing import mix_sources
 from starmart.llm.near_duplicates import near_duplicate_groups
 from starmart.llm.nearest import top_inner_products
 from starmart.llm.passages import remove_repeated_passages
+from starmart.llm.personal_data import find_personal_data
 from starmart.llm.quality import quality_report
 from starmart.llm.secrets import find_secrets
 from starmart.llm.substrings import remove_repeated_bytes
@@ -92,3 +95,21 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without strings of 100 bytes or more that stand earlier."""
     return remove_repeated_bytes(_table(spark, folder, "documents"), with_bytes=False)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document, with identifiers told by the words around them."""
+    found = find_personal_data(_table(spark, folder, "documents"))
+    return found.withColumn("base_sha256", F.sha2("base", 256)).select(
+        "doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans", "n_identifier"
+    )
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with its cluster among 40, and how tight the clusters are."""
+    return cluster_vectors(_table(spark, folder, "embeddings"))
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, and in which terms most."""
+    return source_divergence(_table(spark, folder, "documents"))

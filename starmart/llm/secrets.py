@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.text import let, row_key
+from starmart.llm.spans import listed, matches
+from starmart.llm.text import row_key
 
 
 @dataclass(frozen=True)
@@ -50,29 +51,7 @@ MAX_LIVE_REPOSITORIES = 1
 
 
 def _spans(text: Column, kind: Kind, order: int) -> Column:
-    """Matches of one kind as structs of start, order, end and value.
-
-    Texts between the matches give the offsets, in code points, end exclusive.
-    """
-    span = "array<struct<start:int,kind:int,end:int,value:string>>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(span).alias("found"))
-
-    def add(state: Column, piece: Column) -> Column:
-        begin = state["at"] + piece["gap"]
-        end = begin + F.length(piece["match"])
-        found = F.struct(begin.alias("start"), F.lit(order).alias("kind"), end.alias("end"), piece["value"].alias("value"))
-        return F.struct(end.alias("at"), F.array_append(state["found"], found).alias("found"))
-
-    pattern = F.lit(kind.pattern)
-    matches = F.regexp_extract_all(text, pattern, F.lit(0))
-    values = F.regexp_extract_all(text, pattern, F.lit(kind.group)) if kind.group else matches
-    gaps = F.transform(F.split(text, kind.pattern, -1), lambda gap: F.length(gap))
-    pieces = let(
-        F.struct(matches.alias("m"), values.alias("v"), gaps.alias("g")),
-        lambda x: F.transform(
-            x["m"], lambda m, i: F.struct(m.alias("match"), x["v"][i].alias("value"), x["g"][i].alias("gap"))
-        ),
-    )
+    """Valid matches of one kind as structs of start, order, end and value."""
 
     def valid(x: Column) -> Column:
         good = F.length(x["value"]) >= kind.least
@@ -81,15 +60,9 @@ def _spans(text: Column, kind: Kind, order: int) -> Column:
                 good &= x["value"].rlike(letters)
         return good
 
-    found = F.filter(F.aggregate(pieces, start, add, lambda state: state["found"]), valid)
-    return F.when(text.rlike(kind.pattern), found).otherwise(F.array().cast(span))
-
-
-def _listed(spans: Column, kinds: tuple[Kind, ...]) -> Column:
-    """Spans as ``kind:start:end``, comma-joined."""
-    names = F.array(*[F.lit(k.name) for k in kinds])
-    return F.array_join(
-        F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ","
+    return F.transform(
+        F.filter(matches(text, kind.pattern, kind.group), valid),
+        lambda x: F.struct(x["start"], F.lit(order).alias("kind"), x["end"], x["value"]),
     )
 
 
@@ -117,6 +90,7 @@ def find_secrets(
     """
     body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     found = F.array_sort(F.concat(*[_spans(body, kind, i) for i, kind in enumerate(kinds)]))
+    names = [k.name for k in kinds]
     n_base = [i for i, k in enumerate(kinds) if k.base]
     scanned = docs.select(
         F.col(f"`{key}`").alias("key"),
@@ -152,15 +126,18 @@ def find_secrets(
     base = F.filter("found", is_base)
     kept = F.filter(F.array_sort("judged"), lambda s: is_base(s["span"]) | s["live"])
     kept = F.coalesce(kept, F.array().cast("array<struct<span:struct<start:int,kind:int,end:int,value:string>,live:boolean>>"))
-    counts = [
-        F.size(F.filter("found", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kinds[i].name}") for i in n_base
-    ]
+
+    def count(order: int) -> Column:
+        # The function takes one argument: a second one would get the element's place.
+        return F.size(F.filter("found", lambda s: s["kind"] == order)).cast("long").alias(f"n_{kinds[order].name}")
+
+    counts = [count(i) for i in n_base]
     n_live = F.size(F.filter(kept, lambda s: s["live"])).cast("long")
     return scanned.join(judged, "row_key", "left").select(
         F.col("key").alias(key),
         *counts,
-        _listed(base, kinds).alias("base"),
-        _listed(F.transform(kept, lambda s: s["span"]), kinds).alias("spans"),
+        listed(base, names).alias("base"),
+        listed(F.transform(kept, lambda s: s["span"]), names).alias("spans"),
         n_live.alias("n_live"),
         (F.size(kept) - n_live).alias("n_example"),
         F.coalesce("max_owners", F.lit(0)).alias("max_owners"),
