@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.spans import listed, matches
-from starmart.llm.text import row_key, words
+from starmart.llm.text import let, row_key, words
 from starmart.operators.joins import lookup_join
 
 
@@ -101,7 +101,7 @@ def _confident_words(mentions: DataFrame, texts: DataFrame, turns: int, least_va
     confident = None
     for _ in range(turns):
         scored = lookup_join(graph, believed.withColumn("sure", F.lit(True)), "value", "of", "left")
-        near = F.sum(F.when("known OR sure", F.col("n")).otherwise(0))
+        near = F.sum(F.when(F.col("known") | F.col("sure"), F.col("n")).otherwise(0))
         confident = scored.groupBy("pattern").agg((near / F.first("places")).alias("confidence"))
         confident = confident.where(F.col("confidence") >= least_confidence).checkpoint()
         sure = lookup_join(graph, confident.select(F.col("pattern").alias("of")), "pattern", "of", at_most=size)
@@ -135,12 +135,17 @@ def find_personal_data(
     body = F.coalesce(F.col(f"`{text}`").cast("string"), F.lit(""))
     base = F.array_sort(F.concat(*[_found(body, entity, i) for i, entity in enumerate(entities)]))
     other = _found(body, candidate, len(entities))
+
+    def apart(found: Column) -> Column:
+        """Both kinds of spans, without candidates that an entity reaches into."""
+        free = lambda x: ~F.exists(found["base"], lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"]))
+        return F.struct(found["base"].alias("base"), F.filter(found["other"], free).alias("other"))
+
+    # Held in one value, so that no pattern is searched again for each candidate.
+    found = let(F.struct(base.alias("base"), other.alias("other")), apart)
     scanned = docs.select(
-        F.col(f"`{key}`").alias("key"), row_key(f"`{key}`", f"`{text}`").alias("row_key"), base.alias("base"), other.alias("other")
-    )
-    # A candidate is free if no entity reaches into it.
-    free = F.filter("other", lambda x: ~F.exists("base", lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"])))
-    scanned = scanned.withColumn("other", F.when(F.size("base") == 0, F.col("other")).otherwise(free)).checkpoint()
+        F.col(f"`{key}`").alias("key"), row_key(f"`{key}`", f"`{text}`").alias("row_key"), found.alias("found")
+    ).select("key", "row_key", "found.*").checkpoint()
 
     spans = scanned.select("row_key", F.explode(F.concat("base", "other")).alias("span"))
     sides = F.array(*[F.struct(F.lit(side).alias("side"), F.col(f"span.{side}").alias("word")) for side in ("before", "after")])

@@ -10,29 +10,37 @@ from starmart.llm.text import let
 MATCH = "array<struct<start:int,end:int,value:string,before:string,after:string>>"
 # Characters on either side of a match that its neighbouring words are taken from.
 NEARBY = 60
-# Running sums double their reach so often: enough for 2**24 matches in one text.
-_DOUBLINGS = 24
+# Elements that running sums add up one by one; three levels of blocks hold 2**28.
+BLOCK = 128
 
 
-def _reaching(sums: Column, reach: int) -> Column:
-    """Sums of ``reach`` elements each, made from sums of half as many."""
-    more = F.transform(sums, lambda n, i: n + F.when(i >= reach, F.get(sums, i - reach)).otherwise(0))
-    return F.when(F.size(sums) > reach, more).otherwise(sums)
+def running_sums(numbers: Column, levels: int = 3) -> Column:
+    """The sums of an integer array up to and including each element.
 
+    Elements are summed within their block, then the blocks in the same way, so
+    that long arrays take little more than one pass.
+    """
+
+    def within(x: Column) -> Column:
+        block = lambda i: F.slice(x, i - i % BLOCK + 1, i % BLOCK + 1)
+        return F.transform(x, lambda n, i: F.aggregate(block(i), F.lit(0), lambda total, m: total + m))
+
+    def across(sums: Column) -> Column:
+        ends = F.transform(F.sequence(F.lit(1), (F.size(sums) / BLOCK).cast("int")), lambda j: F.get(sums, j * BLOCK - 1))
+        earlier = lambda before, i: F.when(i >= BLOCK, F.get(before, (i / BLOCK).cast("int") - 1)).otherwise(0)
+        whole = let(running_sums(ends, levels - 1), lambda before: F.transform(sums, lambda n, i: n + earlier(before, i)))
+        return F.when(F.size(sums) > BLOCK, whole).otherwise(sums)
 
-def running_sums(numbers: Column) -> Column:
-    """The sums of an integer array up to and including each element."""
-    for k in range(_DOUBLINGS):
-        numbers = let(numbers, lambda sums: _reaching(sums, 1 << k))
-    return numbers
+    sums = let(numbers, within)
+    return let(sums, across) if levels else sums
 
 
 def matches(text: Column, pattern: str, group: int = 0, nearby: bool = False) -> Column:
     """The leftmost non-overlapping matches of ``pattern`` from left to right.
 
     Offsets are code points, the end exclusive; ``value`` is the group's text.
-    With ``nearby``, ``before`` and ``after`` hold the word next to the match on
-    either side, without the letters' case; otherwise they are NULL.
+    With ``nearby``, ``before`` and ``after`` hold the next word on either side in
+    lower case, or '' where no blank parts it from the match; else they are NULL.
     """
 
     def pieces(gaps: Column) -> Column:
@@ -45,9 +53,8 @@ def matches(text: Column, pattern: str, group: int = 0, nearby: bool = False) ->
                 end = F.get(x["ends"], i)
                 before = after = F.lit(None).cast("string")
                 if nearby:
-                    # A word that touches the match, such as an opening bracket, is taken with the one before it.
-                    before = F.lower(F.regexp_extract(F.right(F.get(gaps, i), F.lit(NEARBY)), r"(\S++\s*+)$", 1))
-                    after = F.lower(F.regexp_extract(F.left(F.get(gaps, i + 1), F.lit(NEARBY)), r"^\s*+(\S++)", 1))
+                    before = F.lower(F.regexp_extract(F.right(F.get(gaps, i), F.lit(NEARBY)), r"(\S++)\s++$", 1))
+                    after = F.lower(F.regexp_extract(F.left(F.get(gaps, i + 1), F.lit(NEARBY)), r"^\s++(\S++)", 1))
                 return F.struct(
                     (end - F.length(match)).alias("start"),
                     end.alias("end"),

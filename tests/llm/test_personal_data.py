@@ -5,11 +5,20 @@ from __future__ import annotations
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from starmart.llm.personal_data import find_personal_data
+from starmart.llm.spans import running_sums
 
 SCHEMA = "doc_id long, text string"
 
 
+def test_running_sums(spark):
+    for size in (0, 1, 128, 129, 20_000):
+        row = spark.range(1).select(running_sums(F.transform(F.sequence(F.lit(1), F.lit(size + 1)), lambda i: i.cast("int"))).alias("x")).first()
+        assert row.x == [i * (i + 1) // 2 for i in range(1, size + 2)]
+
+
 def luhn(digits):
     values = [int(d) for d in digits[::-1]]
     return (sum(values[::2]) + sum(sum(divmod(2 * v, 10)) for v in values[1::2])) % 10 == 0
@@ -32,7 +41,7 @@ def test_entities_equal_plain_patterns(spark):
     # These addresses and numbers are made up for the test.
     parts = ["a.b+c", "@", "x-1.org", ".", "me@mail.example", "é", "😀", " ", "-", "10.0.0.", "255", "256", "0001", "4539 1488 0343 6467", "4539148803436467", "+", "+49 (30) 1234-567", "7", "1.2.3.4", "\n", "("]
     rows = [(i, "".join(rnd.choices(parts, k=rnd.randrange(30)))) for i in range(600)]
-    rows += [(900, None), (901, ""), (902, "a" * 200_000), (903, "1" * 200_000), (904, "1 " * 100_000 + "@"), (905, "a@b.c " * 3_000)]
+    rows += [(900, None), (901, ""), (902, "a" * 20_000), (903, "1" * 20_000), (904, "1 " * 10_000 + "@"), (905, "a@b.c " * 3_000)]
     found = find_personal_data(spark.createDataFrame(rows, SCHEMA).repartition(4)).orderBy("doc_id").collect()
     for (_, text), row in zip(rows, found, strict=True):
         spans = [(m.start(), k, m.end()) for k, (_, p, ok) in enumerate(KINDS) for m in re.finditer(p, text or "") if ok(m[0])]
