@@ -19,9 +19,12 @@ from starmart.operators.keys import assign_keys, latest_profile as _latest_profi
 from starmart.operators.keys import version_rank as _version_rank
 from starmart.plans import marts as M
 from starmart.plans import pipeline as P
+from starmart.plans import reports
 from starmart.plans import warehouse as W
 from starmart.plans.ingest import ingest_latest_drop as _ingest_latest
 from starmart.sources import drops as D
+from starmart.sources.catalog import create_layers as _create_layers
+from starmart.sources.catalog import describe_layers
 from starmart.sources.seed import seed_rows
 from starmart.sources.tables import (
     CUSTOMER_ADDRESSES,
@@ -31,6 +34,7 @@ from starmart.sources.tables import (
     FACT_SALES,
     MART_PRIORITY,
     MART_SALES,
+    STAGING_SCHEMAS,
     TableStore,
     new_run_dir,
     read_input,
@@ -485,7 +489,7 @@ def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the dimension, then both facts; report loaded, quarantined and
     dropped rows per table."""
     store = _warehouse_store(spark, tables_dir, "warehouse")
-    reports = P.load_warehouse(
+    loads = P.load_warehouse(
         store,
         _t(spark, tables_dir, "customers_raw"),
         _t(spark, tables_dir, "customer_addresses"),
@@ -494,14 +498,14 @@ def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
         LOAD_TIME,
     )
     return spark.createDataFrame(
-        [(r.table_name, r.loaded, r.quarantined, r.dropped) for r in reports],
+        [(r.table_name, r.loaded, r.quarantined, r.dropped) for r in loads],
         "table_name string, loaded bigint, quarantined bigint, dropped bigint",
     )
 
 
-def load_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the warehouse, then refresh both marts; report per mart."""
-    store = _warehouse_store(spark, tables_dir, "marts")
+def _loaded_warehouse(spark: SparkSession, tables_dir: str, label: str) -> TableStore:
+    """A store whose dimension and facts were loaded from the staged tables."""
+    store = _warehouse_store(spark, tables_dir, label)
     P.load_warehouse(
         store,
         _t(spark, tables_dir, "customers_raw"),
@@ -510,13 +514,43 @@ def load_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
         _t(spark, tables_dir, "after_sales_raw"),
         LOAD_TIME,
     )
-    reports = P.load_marts(store, LOAD_TIME)
+    return store
+
+
+def load_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the warehouse, then refresh both marts; report per mart."""
+    refreshed = P.load_marts(_loaded_warehouse(spark, tables_dir, "marts"), LOAD_TIME)
     return spark.createDataFrame(
-        [(r.mart_name, r.inserted, r.updated, r.kept, r.quarantined) for r in reports],
+        [(r.mart_name, r.inserted, r.updated, r.kept, r.quarantined) for r in refreshed],
         "mart_name string, inserted bigint, updated bigint, kept bigint, quarantined bigint",
     )
 
 
+def revenue_by_region_at_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per month and province where the buyer lived at the time of the sale."""
+    store = _loaded_warehouse(spark, tables_dir, "regions")
+    return reports.revenue_by_region(store.read("fact_sales", FACT_SALES), store.read("dim_customer", DIM_CUSTOMER))
+
+
+def service_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles sold per month that return for service, by months since the sale."""
+    store = _loaded_warehouse(spark, tables_dir, "retention")
+    return reports.service_retention(
+        store.read("fact_sales", FACT_SALES), store.read("fact_after_sales", FACT_AFTER_SALES)
+    )
+
+
+def create_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The columns and row counts of all nine tables after setting up the three databases."""
+    store = _warehouse_store(spark, tables_dir, "layers")
+    for name in STAGING_SCHEMAS:
+        store.seed(name, _t(spark, tables_dir, name))
+    # Other warehouses in the same catalog keep their databases.
+    prefix = f"run_{store.root.rsplit('-', 1)[-1]}_"
+    _create_layers(spark, store, prefix)
+    return describe_layers(spark, prefix)
+
+
 def run_elt(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nightly run; row counts of every written table afterwards."""
     store = _warehouse_store(spark, tables_dir, "elt")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.rules import PRICE_CLASSES, PRIORITIES
 from starmart.operators.checks import ConstraintError, enforce, orphan_rows
-from starmart.operators.keys import max_key
+from starmart.operators.keys import assign_keys, max_key
 from starmart.plans.ingest import ingest_latest_drop
 from starmart.plans.marts import (
     change_counts,
@@ -32,18 +32,21 @@ from starmart.plans.marts import (
 )
 from starmart.plans.warehouse import (
     ADDRESS_WIDTH,
+    DIM_KEY_ORDER,
     MODEL_WIDTH,
     NAME_WIDTH,
     REGION_WIDTH,
     SERVICE_TYPE_WIDTH,
     TICKET_WIDTH,
     VIN_WIDTH,
+    candidates_by_step,
     customer_candidates,
     new_dimension_versions,
     plan_sales_load,
     plan_ticket_load,
     quarantined_candidates,
     typed_candidates,
+    versions_by_step,
 )
 from starmart.sources.tables import (
     CUSTOMER_ADDRESSES,
@@ -53,25 +56,21 @@ from starmart.sources.tables import (
     MART_PRIORITY,
     MART_SALES,
     TableStore,
+    conform,
 )
 
 
-def write_quarantine(
-    store: TableStore, name: str, rows: DataFrame, load_time: dt.datetime, batch: str | None = None
-) -> int:
-    """Store quarantined rows under their batch label, or else their load
-    time, and return how many; a rerun of the same load replaces its own
-    partition instead of adding to it. The count is observed while writing, not by a second pass."""
+DIM_LIMITS = {"name": NAME_WIDTH, "address": ADDRESS_WIDTH, "city": REGION_WIDTH, "province": REGION_WIDTH}
+
+
+def write_quarantine(store: TableStore, name: str, rows: DataFrame, load: dt.datetime | str) -> int:
+    """Store quarantined rows under their load time or batch label and return
+    how many. A rerun of the same load replaces its own partition, also where it
+    quarantines nothing. The count is observed while writing, not by a second pass."""
     seen = Observation(f"quarantine_{name}")
-    stamped = rows.observe(seen, F.count(F.lit(1)).alias("rows")).withColumn(
-        "load_time", F.lit(batch or load_time.strftime("%Y%m%dT%H%M%S"))
-    )
-    (
-        stamped.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load_time")
-        .parquet(store.path(f"quarantine/{name}"))
-    )
+    label = load if isinstance(load, str) else load.strftime("%Y%m%dT%H%M%S")
+    observed = rows.observe(seen, F.count(F.lit(1)).alias("rows"))
+    observed.write.mode("overwrite").parquet(store.path(f"quarantine/{name}/load_time={label}"))
     return int(seen.get.get("rows", 0))
 
 
@@ -104,14 +103,37 @@ def load_dimension(
     stored = store.read("dim_customer", DIM_CUSTOMER, without_batch=batch)
     plan = plan_dimension_load(stored, customers_raw, addresses, load_time)
     added = enforce(plan.new_versions, "dim_customer", required=("src_customer_id", "name"), key="customer_sk",
-                    limits={"name": NAME_WIDTH, "address": ADDRESS_WIDTH, "city": REGION_WIDTH,
-                            "province": REGION_WIDTH})
+                    limits=DIM_LIMITS)
     if added:
         store.append("dim_customer", plan.new_versions, batch=batch)
-    quarantined = write_quarantine(store, "dim_customer", quarantined_candidates(plan.candidates), load_time, batch)
+    quarantined = write_quarantine(store, "dim_customer", quarantined_candidates(plan.candidates), batch or load_time)
     return added, quarantined
 
 
+def replay_dimension_loads(
+    store: TableStore, customers_raw: DataFrame, staged: DataFrame, arrived: DataFrame, steps: DataFrame, batch: str
+) -> int:
+    """Append the versions that a series of dimension loads would add, one
+    load after each step of ``arrived``, without running them one by one;
+    returns how many.
+
+    ``staged`` holds the address records from before, ``steps`` the ``step``
+    (from 1) and ``step_time`` of each load. A version belongs to the first step
+    that sees it; keys follow the steps and, within one, the order of a single
+    load. The cost does not depend on the number of steps. Rows of an earlier
+    try of ``batch`` are replaced; rejected candidates are quarantined under it."""
+    stored = store.read("dim_customer", DIM_CUSTOMER, without_batch=batch)
+    candidates = typed_candidates(candidates_by_step(customers_raw, staged, arrived)).checkpoint(eager=True)
+    fresh = versions_by_step(candidates, stored)
+    keyed = assign_keys(fresh, "customer_sk", max_key(stored, "customer_sk"), order_by=["step", *DIM_KEY_ORDER])
+    timed = keyed.join(F.broadcast(steps), "step").withColumn("dw_inserted_at", F.col("step_time"))
+    new_versions = conform(timed, DIM_CUSTOMER).checkpoint(eager=True)
+    added = enforce(new_versions, "dim_customer", required=("src_customer_id", "name"), key="customer_sk", limits=DIM_LIMITS)
+    store.append("dim_customer", new_versions, batch=batch)
+    write_quarantine(store, "dim_customer", quarantined_candidates(candidates), batch)
+    return added
+
+
 @dataclass
 class TableReport:
     table_name: str
@@ -151,8 +173,7 @@ def load_warehouse(
     sales.rows = sales.rows.checkpoint(eager=True)
     tickets.rows = tickets.rows.checkpoint(eager=True)
     dim_added = enforce(new_dim, "dim_customer", required=("src_customer_id", "name"), key="customer_sk",
-            limits={"name": NAME_WIDTH, "address": ADDRESS_WIDTH, "city": REGION_WIDTH,
-                    "province": REGION_WIDTH})
+            limits=DIM_LIMITS)
     sales_added = enforce(sales.rows, "fact_sales", key="sales_sk",
             required=("customer_sk", "model", "invoice_date", "price", "dw_inserted_at"),
             limits={"vin": VIN_WIDTH, "model": MODEL_WIDTH})

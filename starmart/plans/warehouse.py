@@ -62,6 +62,10 @@ DIM_ATTRIBUTES = (
     "src_customer_id", "name", "dob", "address", "city", "province",
     "registration_date", "address_updated_at",
 )
+# The column of a typed candidate that each attribute comes from.
+VERSION_SOURCES = {
+    name: f"__{name}" if name in ("dob", "address", "city", "province") else name for name in DIM_ATTRIBUTES
+}
 DIM_KEY_ORDER = (
     "src_customer_id", "address_updated_at", "name", "dob", "address", "city",
     "province", "registration_date",
@@ -156,16 +160,7 @@ def versions_of(typed: DataFrame) -> DataFrame:
     """Distinct accepted typed candidates as dimension attributes."""
     return (
         typed.where(F.size("reasons") == 0)
-        .select(
-            "src_customer_id",
-            "name",
-            F.col("__dob").alias("dob"),
-            F.col("__address").alias("address"),
-            F.col("__city").alias("city"),
-            F.col("__province").alias("province"),
-            "registration_date",
-            "address_updated_at",
-        )
+        .select(*[F.col(source).alias(name) for name, source in VERSION_SOURCES.items()])
         .distinct()
     )
 
@@ -189,6 +184,39 @@ def new_dimension_versions(
     return conform(keyed.withColumn("dw_inserted_at", load_time_literal(load_time)), DIM_CUSTOMER)
 
 
+def candidates_by_step(customers_raw: DataFrame, staged: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The candidates of a series of loads, each with the ``step`` of the first load that sees it.
+
+    ``arrived`` holds the address records that each step adds to ``staged``. A
+    customer pairs with an address from the step on that brings it. It stands
+    without an address in the first load only: later loads see no more such
+    customers, and their versions are stored by then.
+    """
+    a = staged.withColumn("step", F.lit(1)).unionByName(arrived.select(*staged.columns, "step")).select(
+        F.col("customer_id").alias("__customer_id"), F.col("id").alias("address_id"), "address", "city", "province",
+        F.col("created_at").alias("address_created_at"), "step",
+    )
+    c = customers_raw.select("id", "name", "dob", "created_at")
+    paired = c.join(a, c["id"] == a["__customer_id"]).select(*CANDIDATE_COLUMNS, "step")
+    early = a.where("step = 1").select("__customer_id").distinct()
+    alone = c.where(F.col("id").isNotNull()).join(early, c["id"] == early["__customer_id"], "left_anti")
+    alone = alone.unionByName(c.where(F.col("id").isNull()))
+    return paired.unionByName(
+        alone.select("*", *[F.lit(None).cast("string").alias(n) for n in CANDIDATE_COLUMNS[4:]], F.lit(1).alias("step"))
+    )
+
+
+def versions_by_step(typed: DataFrame, dim: DataFrame) -> DataFrame:
+    """The accepted versions that ``dim`` lacks, each once, with the first ``step`` that sees it.
+
+    Stored versions count as step 0, so one aggregate, in which NULL equals
+    NULL, tells new versions from stored ones.
+    """
+    accepted = typed.where(F.size("reasons") == 0).select(*[F.col(s).alias(n) for n, s in VERSION_SOURCES.items()], "step")
+    every = accepted.unionByName(dim.select(*DIM_ATTRIBUTES, F.lit(0).alias("step")))
+    return every.groupBy(*DIM_ATTRIBUTES).agg(F.min("step").alias("step")).where("step > 0")
+
+
 # ------------------------------------------------------------------- facts
 
 

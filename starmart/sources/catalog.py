@@ -8,7 +8,8 @@ at its newest version folder.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.sources.tables import (
     MART_SCHEMAS,
@@ -28,17 +29,19 @@ def _ddl_columns(schema) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
-def create_layers(spark: SparkSession, store: TableStore) -> list[str]:
+def create_layers(spark: SparkSession, store: TableStore, prefix: str = "") -> list[str]:
     """Create the layer databases and all their tables, empty where the store
     holds no rows yet; returns the qualified names.
 
     Tables that are registered already stay: they gain the partitions added
-    since, and a mart is pointed at its newest version.
+    since, and a mart is pointed at its newest version. Warehouses that share a
+    catalog each need a ``prefix`` of their own for the names of their databases.
     """
     schemas = {**STAGING_SCHEMAS, **WAREHOUSE_SCHEMAS, **MART_SCHEMAS}
     registered = []
     for database, tables in LAYERS.items():
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        database = f"{prefix}{database}"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{store.root}/databases/{database}'")
         for name in tables:
             qualified = f"{database}.{name}"
             columns, partitions = _ddl_columns(schemas[name]), ""
@@ -57,3 +60,24 @@ def create_layers(spark: SparkSession, store: TableStore) -> list[str]:
             spark.catalog.refreshTable(qualified)
             registered.append(qualified)
     return registered
+
+
+def describe_layers(spark: SparkSession, prefix: str = "") -> DataFrame:
+    """One row per column of every table of the layers, as the catalog has them, with the table's row count.
+
+    Partition columns are left out: they label the store's batches and months
+    and are no part of the tables' content.
+    """
+    found = None
+    for layer, tables in LAYERS.items():
+        for name in tables:
+            qualified = f"{prefix}{layer}.{name}"
+            columns = [c for c in spark.catalog.listColumns(qualified) if not c.isPartition]
+            listed = spark.createDataFrame(
+                [(layer, name, i, c.name, c.dataType) for i, c in enumerate(columns, 1)],
+                "layer string, table_name string, position int, column_name string, data_type string",
+            )
+            rows = spark.table(qualified).agg(F.count(F.lit(1)).alias("rows"))
+            counted = listed.crossJoin(F.broadcast(rows))
+            found = counted if found is None else found.unionByName(counted)
+    return found

@@ -12,9 +12,9 @@ accepted records are appended to staging under a label made of the query's
 checkpoint and the batch id. A batch replayed after a failure rewrites the
 same label, so no record is added twice.
 
-:func:`start_dimension_refresh` also refreshes the customer dimension after
-every accepted file, in modification-time order (ties by path), so a changed
-address becomes a new customer version as soon as its file arrives.
+:func:`start_dimension_refresh` also refreshes the customer dimension, with the
+rows that a load after every accepted file, in modification-time order (ties by
+path), would give.
 """
 
 from __future__ import annotations
@@ -22,11 +22,11 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.plans.pipeline import load_dimension
+from starmart.plans.pipeline import replay_dimension_loads
 from starmart.sources.drops import (
     ADDRESS_COLUMNS,
     DROP_FILE_PATTERN,
@@ -63,9 +63,9 @@ def drop_stream(
     )
 
 
-def _label(checkpoint: str, batch_id: int, step: int | None = None) -> str:
+def _label(checkpoint: str, batch_id: int) -> str:
     tag = hashlib.sha1(checkpoint.encode()).hexdigest()[:10]
-    return f"stream-{tag}-{batch_id:09d}" + ("" if step is None else f"-{step:05d}")
+    return f"stream-{tag}-{batch_id:09d}"
 
 
 def _record_rejected(store: TableStore, verdicts: DataFrame, label: str) -> None:
@@ -110,29 +110,6 @@ def start_incremental_ingest(
     return _run(drop_stream(spark, drop_folder), handle, checkpoint, available_now, name)
 
 
-# One row per finished refresh step, under the step's label.
-FINISHED_STEPS = "finished_refresh_steps"
-
-
-def refresh_dimension(
-    store: TableStore, customers_raw: DataFrame, arrived: DataFrame | None, step_time, label: str
-) -> None:
-    """Load new customer versions from the current staging into the stored
-    dimension, rows stamped ``step_time``, and quarantine the rejected
-    candidates. Both are written under ``label``, so a replayed step rewrites
-    its own rows.
-
-    With ``arrived``, only the customers named in those address records are
-    loaded (with all their staged addresses). That gives the same new versions
-    as all customers would, if all were loaded just before.
-    """
-    staged = store.read("customer_addresses", CUSTOMER_ADDRESSES)
-    if arrived is not None:
-        touched = arrived.select(F.col("customer_id").alias("id")).where(F.col("id").isNotNull()).distinct()
-        customers_raw = customers_raw.join(touched, "id", "left_semi")
-    load_dimension(store, customers_raw, staged, step_time, batch=label)
-
-
 def start_dimension_refresh(
     spark: SparkSession,
     drop_folder: str,
@@ -142,35 +119,29 @@ def start_dimension_refresh(
     available_now: bool = True,
     name: str | None = None,
 ) -> StreamingQuery:
-    """Start streaming drop files into staging, refreshing the dimension
-    after each accepted file. New rows carry the file's modification time as
-    their ``dw_inserted_at``.
+    """Start streaming drop files into staging and refreshing the customer
+    dimension, as if it were loaded after every accepted file. New rows carry
+    their file's modification time as ``dw_inserted_at``.
 
-    The first step of a batch loads all of ``customers_raw``, later ones only
-    the customers named in their file. Finished steps are recorded: a batch
-    that Spark replays after a stop skips them and takes up the first
-    unfinished one."""
+    A micro-batch is one load whatever its number of files; both its staged
+    records and its new versions are written under the batch's label, so a batch
+    that Spark replays after a stop writes the same rows again."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         files = candidate_files(batch).select("path", "modified_at", "body")
+        label = _label(checkpoint, batch_id)
         records, verdicts = records_with_verdicts(files)
         verdicts = verdicts.checkpoint(eager=True)
-        _record_rejected(store, verdicts, _label(checkpoint, batch_id))
-        # One step per accepted file; the list is bounded by the trigger size.
-        order = (
-            files.select("path", "modified_at")
-            .join(verdicts.where("accepted").select("path"), "path", "left_semi")
-            .orderBy("modified_at", "path")
-            .collect()
-        )
-        customers = customers_raw.checkpoint(eager=True)
-        for step, row in enumerate(order):
-            label = _label(checkpoint, batch_id, step)
-            if store.has_batch(FINISHED_STEPS, label):
-                continue
-            rows = conform(records.where(F.col("path") == row["path"]), CUSTOMER_ADDRESSES)
-            store.append("customer_addresses", rows, batch=label)
-            refresh_dimension(store, customers, rows if step else None, row["modified_at"], label)
-            store.append(FINISHED_STEPS, store.spark.createDataFrame([(row["path"],)], "path string"), batch=label)
+        _record_rejected(store, verdicts, label)
+        accepted = files.select("path", "modified_at").join(verdicts.where("accepted").select("path"), "path", "left_semi")
+        # A trigger bounds the number of files, so one window over all of them stays small.
+        step = F.row_number().over(Window.orderBy("modified_at", "path"))
+        steps = accepted.select("path", step.alias("step"), F.col("modified_at").alias("step_time")).checkpoint(eager=True)
+        if steps.isEmpty():
+            return
+        staged = store.read("customer_addresses", CUSTOMER_ADDRESSES, without_batch=label)
+        arrived = records.join(F.broadcast(steps), "path").select(*ADDRESS_COLUMNS, "step").checkpoint(eager=True)
+        store.append("customer_addresses", conform(arrived, CUSTOMER_ADDRESSES), batch=label)
+        replay_dimension_loads(store, customers_raw, staged, arrived, steps.select("step", "step_time"), label)
 
     return _run(drop_stream(spark, drop_folder), handle, checkpoint, available_now, name)

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import random
 import tempfile
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starmart.sources.tables import CUSTOMER_ADDRESSES, DIM_CUSTOMER, TableStore
-from starmart.streaming.ingest import FINISHED_STEPS, start_dimension_refresh, start_incremental_ingest
+from conftest import bag
+from starmart.plans.pipeline import load_dimension, replay_dimension_loads
+from starmart.sources.tables import CUSTOMER_ADDRESSES, CUSTOMERS_RAW, DIM_CUSTOMER, TableStore
+from starmart.streaming.ingest import start_dimension_refresh, start_incremental_ingest
 
 # Drop files and customers below are made up for the test.
 HEADER = "id,customer_id,address,city,province,created_at\n"
@@ -82,9 +86,9 @@ def test_dimension_refresh_adds_a_version_per_changed_address(spark):
     assert store.read("dim_customer", DIM_CUSTOMER).count() == 3
 
 
-@pytest.mark.parametrize("stop_at", ["dim_customer", FINISHED_STEPS])
-def test_a_batch_stopped_halfway_is_taken_up_again(spark, monkeypatch, stop_at):
-    """A stop before or after the second file's versions are written loses none."""
+@pytest.mark.parametrize("stop_at, written", [("customer_addresses", True), ("dim_customer", False), ("dim_customer", True)])
+def test_a_batch_stopped_halfway_is_taken_up_again(spark, monkeypatch, stop_at, written):
+    """A stop before or after a table of the batch is written loses and repeats nothing."""
 
     def refresh(root, stop):
         folder, store = f"{root}/drops", TableStore(spark, f"{root}/warehouse")
@@ -93,13 +97,13 @@ def test_a_batch_stopped_halfway_is_taken_up_again(spark, monkeypatch, stop_at):
         store.seed("customer_addresses", spark.createDataFrame([], CUSTOMER_ADDRESSES))
         _drop(folder, "customer_address_20260101.csv", ["1,1,Jalan Satu,Kota,Prov,2026-01-01 00:00:00\n"], 1_700_000_000)
         _drop(folder, "customer_address_20260102.csv", ["2,1,Jalan Dua,Kota,Prov,2026-01-02 00:00:00\n"], 1_700_000_000)
-        append, seen = TableStore.append, []
+        append = TableStore.append
 
         def stopping(self, name, df, batch=None):
-            seen.append(name)
-            if stop and seen.count(stop_at) == 2 and name == stop_at:
+            if written or not (stop and name == stop_at):
+                append(self, name, df, batch)
+            if stop and name == stop_at:
                 raise RuntimeError("stopped")
-            append(self, name, df, batch)
 
         with monkeypatch.context() as patch:
             patch.setattr(TableStore, "append", stopping)
@@ -114,3 +118,32 @@ def test_a_batch_stopped_halfway_is_taken_up_again(spark, monkeypatch, stop_at):
     whole = refresh(tempfile.mkdtemp(prefix="starmart-whole-"), False)
     assert len(whole) == 6
     assert refresh(tempfile.mkdtemp(prefix="starmart-stopped-"), True) == whole
+
+
+def test_one_replay_equals_a_load_after_every_file(spark):
+    """Repeated, late and shared addresses, junk and unknown customers, against loads one by one."""
+    rnd = random.Random(4)
+    people = [(str(i), f"Name {i % 7}" if i % 9 else None, None, "2025-01-01 00:00:00") for i in range(1, 30)]
+    customers = spark.createDataFrame(people + people[:3] + [(None, "x", None, None)], CUSTOMERS_RAW)
+
+    def records(count):
+        made = [
+            (str(k), rnd.choice(["77", None, *map(str, range(1, 20))]), f"Jalan {rnd.randrange(3)}", "Kota", None, f"2026-01-0{rnd.randrange(1, 4)} 00:00:00")
+            for k in range(count)
+        ]
+        return made + made[:2]
+
+    first, files = records(10), [records(12) for _ in range(4)]
+    times = [dt.datetime(2026, 2, d) for d in range(1, 5)]
+    stores = [TableStore(spark, tempfile.mkdtemp(prefix="starmart-replay-")) for _ in range(2)]
+    for store in stores:
+        store.seed("dim_customer", spark.createDataFrame([], DIM_CUSTOMER))
+        load_dimension(store, customers.limit(5), spark.createDataFrame(first[:2], CUSTOMER_ADDRESSES), times[0])
+    for k in range(4):
+        staged = spark.createDataFrame(sum(files[: k + 1], first), CUSTOMER_ADDRESSES)
+        load_dimension(stores[0], customers, staged, times[k])
+    arrived = spark.createDataFrame([(*r, k) for k, f in enumerate(files, 1) for r in f], "id string, customer_id string, address string, city string, province string, created_at string, step int")
+    steps = spark.createDataFrame(list(enumerate(times, 1)), "step int, step_time timestamp_ntz")
+    replay_dimension_loads(stores[1], customers, spark.createDataFrame(first, arrived.drop("step").schema), arrived, steps, "files")
+    want, found = (bag(store.read("dim_customer", DIM_CUSTOMER).collect()) for store in stores)
+    assert found == want and len(want) > 30
