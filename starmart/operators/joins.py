@@ -42,3 +42,18 @@ def lookup_join(
     copies = right.withColumn(_PART, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     same = (dealt[left_key] == copies[right_key]) & (dealt[_PART] == copies[_PART])
     return dealt.join(copies, same, how).drop(_PART)
+
+
+def beyond_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of ``incoming`` beyond the copies that ``stored`` has of them, NULL equal to NULL.
+
+    ``incoming`` is read twice, so it should be stored itself. While it is small
+    next to ``stored``, only stored rows that equal one of its rows by hash are
+    shuffled, not the whole table.
+    """
+    columns = incoming.columns
+    own = incoming.select(F.xxhash64(*columns).alias("__row")).distinct()
+    if own.count() <= BROADCAST_ROWS:
+        hashed = stored.select(*columns, F.xxhash64(*columns).alias("__row"))
+        stored = hashed.join(F.broadcast(own), "__row", "left_semi").drop("__row")
+    return incoming.exceptAll(stored.select(*columns))

@@ -21,6 +21,7 @@ from starmart.plans import marts as M
 from starmart.plans import pipeline as P
 from starmart.plans import reports
 from starmart.plans import warehouse as W
+from starmart.plans.feeds import ingest_feeds
 from starmart.plans.ingest import ingest_latest_drop as _ingest_latest
 from starmart.sources import drops as D
 from starmart.sources.catalog import create_layers as _create_layers
@@ -398,6 +399,14 @@ def ingest_latest_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read("customer_addresses", CUSTOMER_ADDRESSES)
 
 
+def ingest_branch_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records that the newest feeds of all branch folders add to the four staging tables."""
+    store = _fresh_store(spark, "feeds")
+    for name in STAGING_SCHEMAS:
+        store.seed(name, _t(spark, tables_dir, name))
+    return ingest_feeds(_t(spark, tables_dir, "branch_feeds"), store).appended
+
+
 def seed_staging_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged customers after appending the literal seed rows."""
     store = _fresh_store(spark, "seed")
