@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.llm.byte_bpe import encode_texts
 from starmart.llm.jobs import RANK_FILE
@@ -17,6 +18,7 @@ from starmart.llm.line_dedup import drop_similar_lines
 from starmart.llm.mixing import take_mix
 from starmart.llm.near_duplicates import drop_near_duplicates
 from starmart.llm.quality import keep_good_texts
+from starmart.llm.text import WORD
 from starmart.sources.tables import new_run_dir
 
 
@@ -26,8 +28,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the lines that repeat earlier ones."""
-    return drop_similar_lines(docs)
+    """Documents without the lines that repeat earlier ones; those left without a word go."""
+    return drop_similar_lines(docs).where(F.col("text").rlike(WORD))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -27,6 +27,11 @@ from starmart.llm.text import coded_parts, gather_runs, in_portions
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Encoded words that a Python worker remembers before it starts over.
 REMEMBERED = 300_000
+# Bytes of pieces, padded to their width, that are merged together; each takes about 100 bytes meanwhile.
+MERGED_BYTES = 1 << 18
+
+# Bytes of text that are encoded together; a longer text is encoded alone.
+PORTION_BYTES = 1 << 20
 
 _NO_PAIR = 1 << 60
 
@@ -185,7 +190,9 @@ class ByteBpe:
             else:
                 by_width.setdefault(1 << (len(raw) - 1).bit_length(), []).append(piece)
         for width, alike in by_width.items():
-            known.update(zip(alike, merge_pieces([p.encode() for p in alike], self.pairs, width), strict=True))
+            for start in range(0, len(alike), MERGED_BYTES // width):
+                some = alike[start : start + MERGED_BYTES // width]
+                known.update(zip(some, merge_pieces([p.encode() for p in some], self.pairs, width), strict=True))
         return known
 
     def _encode_parts(self, parts: list[str]) -> list[bytes]:
@@ -249,8 +256,9 @@ def _encoded(docs: DataFrame, rank_path: str, key: str, text: str, with_ids: boo
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _encoder(ranks.value)
         for batch in batches:
-            n_tokens, id_digests, digests, kept = [], [], [], []
-            for texts in in_portions(batch.column(1)):
+            done = 0
+            for texts in in_portions(batch.column(1), PORTION_BYTES):
+                n_tokens, id_digests, digests, kept = [], [], [], []
                 all_ids, ends = bpe.encode(texts)
                 for start, end in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True):
                     ids = all_ids[start:end]
@@ -259,9 +267,10 @@ def _encoded(docs: DataFrame, rank_path: str, key: str, text: str, with_ids: boo
                     digests.append(hashlib.sha256(bpe.decode(ids)).hexdigest())
                     if with_ids:
                         kept.append(ids.tobytes())
-            columns = [batch.column(0), pa.array(n_tokens, pa.int64()), pa.array(id_digests, pa.string())]
-            columns += [pa.array(digests, pa.string())] + [pa.array(kept, pa.binary())] * with_ids
-            yield pa.RecordBatch.from_arrays(columns, names)
+                columns = [batch.column(0).slice(done, len(texts)), pa.array(n_tokens, pa.int64()), pa.array(id_digests, pa.string())]
+                columns += [pa.array(digests, pa.string())] + [pa.array(kept, pa.binary())] * with_ids
+                yield pa.RecordBatch.from_arrays(columns, names)
+                done += len(texts)
 
     rows = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").cast("string").alias("text"))
     names = ["key", "n_tokens", "ids_sha256", "decoded_sha256"] + ["ids"] * with_ids

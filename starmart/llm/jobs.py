@@ -35,7 +35,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and quality verdict of every document."""
-    report = quality_report(_table(spark, folder, "documents").select("doc_id", "text"))
+    report = quality_report(_table(spark, folder, "documents").select("doc_id", "text", "lang"))
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
     return report.select("doc_id", *[f"quality.{n}" for n in names])
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.text import coded_parts, in_portions
@@ -20,10 +20,7 @@ from starmart.llm.text import coded_parts, in_portions
 UNKNOWN = "und"
 LETTERS_ONLY = r"[^\p{L}]+"
 # Labelled texts of each language that the model learns from, about.
-TEXTS_PER_LANGUAGE = 2_000
-# Entries kept per language and table; rarer words are left to the n-grams.
-WORDS_PER_LANGUAGE = 20_000
-GRAMS_PER_LANGUAGE = 5_000
+TEXTS_PER_LANGUAGE = 1_000
 LONGEST_GRAM = 4
 # Word scores remembered by a Python worker before it starts over.
 REMEMBERED = 300_000
@@ -54,11 +51,11 @@ class LanguageModel:
         return []
 
 
-def _build_model(tables: list[DataFrame], languages: list[str]) -> LanguageModel:
+def _build_model(entries: DataFrame, languages: list[str]) -> LanguageModel:
     """A model of counted entries (lang, length, entry, n), as smoothed log frequencies."""
     places: dict[int, dict[str, int]] = {n: {} for n in range(LONGEST_GRAM + 1)}
     counts: list[np.ndarray] = []
-    for row in (row for table in tables for row in table.collect()):
+    for row in entries.toLocalIterator():
         at = places[row.length].setdefault(row.entry, len(counts))
         if at == len(counts):
             counts.append(np.full(len(languages), 0.1))
@@ -70,19 +67,13 @@ def _build_model(tables: list[DataFrame], languages: list[str]) -> LanguageModel
     return LanguageModel(languages, places, rows)
 
 
-def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
-    top = Window.partitionBy("lang", "length").orderBy(F.desc("n"), "entry")
-    ranked = counts.withColumn("place", F.row_number().over(top)).where(F.col("place") <= most)
-    return ranked.select("lang", "length", "entry", "n")
-
-
 def fit_language_model(
     labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", texts: int = TEXTS_PER_LANGUAGE
 ) -> LanguageModel:
     """Learn from about ``texts`` labelled texts per language, picked by a hash of the key.
 
     Rows without text or language are ignored. What reaches the driver is the
-    counts of the labels and the model, both bounded.
+    counts of the labels and every word and n-gram of the picked texts.
     """
     rows = labelled.select(
         F.col(f"`{lang}`").cast("string").alias("lang"),
@@ -112,11 +103,7 @@ def fit_language_model(
         .groupBy("lang", "gram.length", "gram.entry")
         .agg(F.sum("n").alias("n"))
     )
-    tables = [
-        _most_frequent(words.withColumn("length", F.lit(0)), WORDS_PER_LANGUAGE),
-        _most_frequent(pieces, GRAMS_PER_LANGUAGE),
-    ]
-    return _build_model(tables, languages)
+    return _build_model(words.withColumn("length", F.lit(0)).unionByName(pieces), languages)
 
 
 class _TokenScores:

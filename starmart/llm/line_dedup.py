@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.repeats import keyed_texts
+from starmart.llm.repeats import BROADCAST_KEYS, keyed_texts
 from starmart.llm.similar_sets import (
     describe_sets,
     learn_order,
@@ -82,6 +82,10 @@ def drop_similar_lines(docs: DataFrame, key: str = "doc_id", text: str = "text")
     name = free_name(docs, "row_key")
     gone = free_name(docs, "gone")
     per_text = per_text.where(F.size("gone") > 0).select(F.col("row_key").alias(name), F.col("gone").alias(gone))
+    per_text = per_text.checkpoint()
+    size = per_text.agg(F.sum(F.size(F.col(gone)))).first()[0] or 0
+    # While few lines go, their numbers are sent to the texts; beyond that, texts are shuffled to them.
+    per_text = F.broadcast(per_text) if size <= BROADCAST_KEYS else per_text
     keyed = docs.withColumn(name, row_key(f"`{key}`", f"`{text}`")).join(per_text, name, "left")
     lines = F.split(F.col(f"`{text}`"), "\n", -1)
     kept = F.array_join(F.filter(lines, lambda x, i: F.col(gone)[i.cast("long")].isNull()), "\n")

@@ -20,13 +20,13 @@ REPEAT_WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
-# Frequent function words of English, French, German and Spanish.
-STOP_WORDS = (
-    "the of and to a in is that for it as was with be by on not he his are this or "
-    "le la les de des du et en un une que est pour dans qui au "
-    "der die das und in zu den von mit ist im des sich ein eine "
-    "el los las y que del se por con una su para es"
-).split()
+# Frequent function words by language; texts of other languages are not judged by them.
+STOP_WORDS = {
+    "en": "the of and to a in is that for it as was with be by on not he his are this or".split(),
+    "fr": "le la les de des du et en un une que est pour dans qui au".split(),
+    "de": "der die das und in zu den von mit ist im des sich ein eine".split(),
+    "es": "el la los las de y en que del se por con un una su para es".split(),
+}
 
 
 @dataclass(frozen=True)
@@ -100,10 +100,18 @@ def _repeated_words(tokens: Column, window: int) -> Column:
     )
 
 
-def _measures(text: Column) -> Column:
+def _stop_words(tokens: Column, lang: Column) -> Column:
+    """How many of the tokens are stop words of the language; NULL where it has no list."""
+    count = F.lit(None).cast("int")
+    for name, own in STOP_WORDS.items():
+        spellings = sorted({s for w in own for s in (w, w.capitalize(), w.upper())})
+        count = F.when(lang == name, F.size(F.filter(tokens, lambda x: x.isin(spellings)))).otherwise(count)
+    return count
+
+
+def _measures(text: Column, lang: Column) -> Column:
     """All counts and ratios of one text as a struct."""
     text = F.coalesce(text, F.lit(""))
-    spellings = sorted({s for w in STOP_WORDS for s in (w, w.capitalize(), w.upper())})
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
 
     def build(w: Column) -> Column:
@@ -111,7 +119,6 @@ def _measures(text: Column) -> Column:
         some = F.greatest(n, F.lit(1))
         chars = F.length(F.array_join(w, ""))
         symbols = _removed(text, SYMBOLS)
-        n_stop = F.size(F.filter(w, lambda x: x.isin(spellings)))
         n_exclaimed = F.size(F.filter(w, lambda x: F.endswith(x, F.lit("!!"))))
         line_counts = let(lines, lambda x: F.struct(F.size(x).alias("n"), F.size(F.array_distinct(x)).alias("d")))
         return let(
@@ -124,7 +131,7 @@ def _measures(text: Column) -> Column:
                 _repeated_words(w, REPEAT_WINDOW).cast("long").alias("n_repeat_words"),
                 (chars / some).alias("mean_word_length"),
                 (symbols / some).alias("symbols_per_word"),
-                (n_stop / some).alias("stop_word_share"),
+                (_stop_words(w, lang) / some).alias("stop_word_share"),
                 ((c["n"] - c["d"]) / F.greatest(c["n"], F.lit(1))).alias("duplicate_line_share"),
                 (n_exclaimed / some).alias("exclaimed_word_share"),
             ),
@@ -136,15 +143,20 @@ def _measures(text: Column) -> Column:
 def _verdict(m: Column, rules: tuple[Rule, ...]) -> Column:
     bounds = [m[r.measure] >= r.low for r in rules if r.low is not None]
     bounds += [m[r.measure] <= r.high for r in rules if r.high is not None]
-    return reduce(lambda a, b: a & b, bounds, F.lit(True))
+    # A measure that does not apply to a text is NULL and rejects nothing.
+    return reduce(lambda a, b: a & F.coalesce(b, F.lit(True)), bounds, F.lit(True))
 
 
-def quality_report(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def quality_report(
+    docs: DataFrame, text: str = "text", lang: str | None = "lang", rules: tuple[Rule, ...] = RULES
+) -> DataFrame:
     """``docs`` with one struct column ``quality`` of measures and verdicts.
 
     ``base_failed`` marks texts of under 20 words and texts of which over 30%
     of the words stand in 8-word windows found twice or more; ``kept`` is true
-    if neither that nor any of ``rules`` rejects the text. NULL and empty texts
+    if neither that nor any of ``rules`` rejects the text. ``lang`` names the column
+    with the texts' language; texts of a language without stop words in
+    :data:`STOP_WORDS`, or all if it is None, are not judged by those. NULL and empty texts
     have no words and so fail. Rows are judged one by one, so repeated rows
     get equal verdicts. A column of ``docs`` named ``quality`` stays, and the
     struct then takes that name with ``_`` added; it is the last column.
@@ -154,11 +166,14 @@ def quality_report(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...]
         failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"])
         return m.withField("base_failed", failed).withField("kept", ~failed & _verdict(m, rules))
 
+    language = F.col(f"`{lang}`") if lang else F.lit(None).cast("string")
     # One expression with every measure in it once, also where a filter on the verdict moves to the scan.
-    return docs.withColumn(free_name(docs, "quality"), let(_measures(F.col(f"`{text}`")), judge))
+    return docs.withColumn(free_name(docs, "quality"), let(_measures(F.col(f"`{text}`"), language), judge))
 
 
-def keep_good_texts(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def keep_good_texts(
+    docs: DataFrame, text: str = "text", lang: str | None = "lang", rules: tuple[Rule, ...] = RULES
+) -> DataFrame:
     """The rows of ``docs`` that the quality rules keep, columns unchanged."""
-    report = quality_report(docs, text, rules)
+    report = quality_report(docs, text, lang, rules)
     return report.where(F.col(report.columns[-1])["kept"]).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -212,11 +212,7 @@ def describe_sets(keyed: DataFrame, by_line: bool, order: TokenOrder, signatures
 
 
 def set_contents(keyed: DataFrame, by_line: bool) -> DataFrame:
-    """The tokens of every set of the given texts: set and tokens, 32 bits of each.
-
-    Two sets near the limit differ in few tokens, so that two of those agree in
-    32 bits by chance about once in a million pairs.
-    """
+    """The tokens of every set of the given texts: set and tokens."""
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -224,12 +220,12 @@ def set_contents(keyed: DataFrame, by_line: bool) -> DataFrame:
                 tokens, sets, text, _ = shingle_sets(texts, by_line)
                 tokens, _, _, sizes, hashes = _ordered(tokens, sets, len(text), TokenOrder())
                 lists = pa.ListArray.from_arrays(
-                    pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array((tokens >> np.uint64(32)).astype(np.uint32).view(np.int32))
+                    pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(tokens.view(np.int64))
                 )
                 once = pa.array(np.unique(hashes, return_index=True)[1])
                 yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)).take(once), lists.take(once)], ["set", "tokens"])
 
-    return keyed.mapInArrow(contents, "set long, tokens array<int>")
+    return keyed.mapInArrow(contents, "set long, tokens array<long>")
 
 
 def may_match(size: Column, place: Column, other_size: Column, other_place: Column) -> Column:

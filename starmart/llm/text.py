@@ -61,6 +61,9 @@ def in_portions(texts: pa.Array, size: int = 4 << 20) -> Iterator[pa.Array]:
         stop = max(start + 1, int(np.searchsorted(ends, limit, side="right")))
         yield texts.slice(start, stop - start)
         start = stop
+    # Arrow keeps freed memory for itself; idle workers would hold it until their executor ends.
+    del texts
+    pa.default_memory_pool().release_unused()
 
 
 def coded_parts(texts: pa.Array, separator: str) -> tuple[list[str], np.ndarray, np.ndarray]:
