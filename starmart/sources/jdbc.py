@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.functions.rules import iso_date_text
+
 
 def jdbc_properties(user: str | None = None, password: str | None = None, driver: str | None = None) -> dict[str, str]:
     props = {}
@@ -22,11 +24,17 @@ def jdbc_properties(user: str | None = None, password: str | None = None, driver
     return props
 
 
+def with_text_dates(df: DataFrame) -> DataFrame:
+    """``df`` with its date columns as ``yyyy-MM-dd`` text, for databases that keep dates as text."""
+    return df.withColumns({name: iso_date_text(name) for name, kind in df.dtypes if kind == "date"})
+
+
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str],
-                num_partitions: int = 8, batch_size: int = 10_000) -> None:
+                num_partitions: int = 8, batch_size: int = 10_000, text_dates: bool = False) -> None:
     """Append ``df`` to database table ``table`` (created if missing)."""
     (
-        df.coalesce(num_partitions)
+        (with_text_dates(df) if text_dates else df)
+        .coalesce(num_partitions)
         .write.mode("append")
         .option("batchsize", batch_size)
         .jdbc(url, table, properties=properties)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.functions import rules as R
+from starmart.sources.jdbc import with_text_dates
 
 
 # Values below are made up for the test, many deliberately malformed.
@@ -152,3 +153,9 @@ def test_sorted_reasons(spark):
         R.sorted_reasons(("b", F.lit(True)), ("a", F.lit(True)), ("c", F.lit(False)), ("d", F.lit(None).cast("boolean")))
     ).first()[0]
     assert got == ["a", "b"]
+
+
+def test_dates_as_text(spark):
+    df = spark.sql("SELECT DATE'0987-01-02' AS a, CAST(NULL AS DATE) AS b, 1 AS c")
+    assert with_text_dates(df).dtypes == [("a", "string"), ("b", "string"), ("c", "int")]
+    assert tuple(with_text_dates(df).first()) == ("0987-01-02", None, 1)
