@@ -124,7 +124,9 @@ def mix_sources(
     below = (_bucket(0) < F.col("bucket_0")) | (
         (_bucket(0) == F.col("bucket_0")) & ((_bucket(1) < F.col("bucket_1")) | last)
     )
-    copies = F.col("whole") + F.coalesce(below, F.lit(False)).cast("long")
+    # A source whose whole copies meet its target takes no more, not even of texts without words.
+    below = F.coalesce(below & (F.col("missing") > 0), F.lit(False))
+    copies = F.col("whole") + below.cast("long")
     mix = F.struct(
         "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken")
     )
