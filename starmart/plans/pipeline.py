@@ -12,16 +12,19 @@ the first write; then the dimension is written, then the facts.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmart.functions.rules import PRICE_CLASSES, PRIORITIES
 from starmart.operators.checks import ConstraintError, enforce, orphan_rows
 from starmart.operators.keys import assign_keys, max_key
 from starmart.plans.ingest import ingest_latest_drop
 from starmart.plans.marts import (
+    UpsertResult,
     change_counts,
     defined_groups,
     priority_groups,
@@ -55,6 +58,8 @@ from starmart.sources.tables import (
     FACT_SALES,
     MART_PRIORITY,
     MART_SALES,
+    MART_SCHEMAS,
+    MONTH_PARTITIONS,
     TableStore,
     conform,
 )
@@ -213,41 +218,98 @@ class MartReport:
     quarantined: int
 
 
+def _store_upsert(
+    store: TableStore, name: str, result: UpsertResult, stored: int, quarantined: int, months: Sequence[dt.date] | None
+) -> MartReport:
+    """Write an upserted mart, or only ``months`` of it; ``stored`` keys were there before."""
+    flagged = result.flagged.checkpoint(eager=True)
+    counts = change_counts(flagged).first()
+    store.replace(name, flagged.drop("__state"), months)
+    return MartReport(name, counts["inserted"], counts["updated"], stored - counts["updated"], quarantined)
+
+
 def refresh_sales_mart(
-    store: TableStore, facts: DataFrame, load_time: dt.datetime, grain: str = "day"
+    store: TableStore,
+    facts: DataFrame,
+    load_time: dt.datetime,
+    grain: str = "day",
+    months: Sequence[dt.date] | None = None,
 ) -> MartReport:
     """Band and sum the loaded sales, quarantine undefined classes, and
-    upsert the rest into the revenue mart."""
+    upsert the rest into the revenue mart.
+
+    With ``months``, ``facts`` are all sales of these months, and no other month
+    of the mart is read or written.
+    """
+    name = "mart_sales_monthly"
     revenue = sales_revenue(facts, grain).checkpoint(eager=True)
-    enforce(defined_groups(revenue), "mart_sales_monthly", allowed={"class": PRICE_CLASSES})
-    quarantined = write_quarantine(store, "mart_sales_monthly", undefined_groups(revenue), load_time)
-    result = upsert_sales_mart(store.read("mart_sales_monthly", MART_SALES), defined_groups(revenue))
-    flagged = result.flagged.checkpoint(eager=True)
-    counts = change_counts(flagged).first()
-    store.replace("mart_sales_monthly", flagged.drop("__state"))
-    return MartReport("mart_sales_monthly", counts["inserted"], counts["updated"], counts["kept"], quarantined)
+    enforce(defined_groups(revenue), name, allowed={"class": PRICE_CLASSES})
+    quarantined = write_quarantine(store, name, undefined_groups(revenue), load_time)
+    result = upsert_sales_mart(store.read(name, MART_SALES, months=months), defined_groups(revenue))
+    return _store_upsert(store, name, result, store.read(name, MART_SALES).count(), quarantined, months)
 
 
-def refresh_priority_mart(store: TableStore, facts: DataFrame, dim: DataFrame) -> MartReport:
+def refresh_priority_mart(
+    store: TableStore, facts: DataFrame, dim: DataFrame, months: Sequence[dt.date] | None = None
+) -> MartReport:
     """Count tickets per day, vehicle and customer, add the current profile
-    and band, and upsert into the priority mart."""
+    and band, and upsert into the priority mart; ``months`` as for the revenue mart."""
+    name = "mart_customer_priority"
     groups = priority_groups(facts, dim).checkpoint(eager=True)
-    enforce(groups, "mart_customer_priority", allowed={"priority": PRIORITIES})
-    result = upsert_priority_mart(store.read("mart_customer_priority", MART_PRIORITY), groups)
-    flagged = result.flagged.checkpoint(eager=True)
-    counts = change_counts(flagged).first()
-    store.replace("mart_customer_priority", flagged.drop("__state"))
-    return MartReport("mart_customer_priority", counts["inserted"], counts["updated"], counts["kept"], 0)
+    enforce(groups, name, allowed={"priority": PRIORITIES})
+    result = upsert_priority_mart(store.read(name, MART_PRIORITY, months=months), groups)
+    return _store_upsert(store, name, result, store.read(name, MART_PRIORITY).count(), 0, months)
+
+
+def touched_months(store: TableStore, mart: str, fact: str, schema: StructType) -> list[dt.date] | None:
+    """The months of ``mart`` that loads since its last refresh can change, or None for all.
+
+    Those are the months of facts loaded since then, and for the priority mart
+    also the months in which customers with a new version have services. Only
+    the new batches are read, and two columns of the mart.
+    """
+    seen = store.noted_sources(mart)
+    if seen is None:
+        return None
+    month = MONTH_PARTITIONS[fact][0]
+
+    def new(table: str) -> list[str]:
+        return [b for b in store.batches(table) if b not in seen.get(table, ())]
+
+    touched = store.read(fact, schema, with_month=True, batches=new(fact)).select(F.col(month).alias("month"))
+    if mart == "mart_customer_priority":
+        moved = store.read("dim_customer", DIM_CUSTOMER, batches=new("dim_customer")).select("src_customer_id")
+        served = store.read(mart, MART_PRIORITY).join(moved, "src_customer_id", "left_semi")
+        touched = touched.unionByName(served.select(F.trunc("periode", "month").alias("month")))
+    # The calendar bounds the number of months.
+    return sorted(r.month for r in touched.where("month IS NOT NULL").distinct().collect())
 
 
 def load_marts(store: TableStore, load_time: dt.datetime) -> list[MartReport]:
-    """Refresh both marts from the whole warehouse."""
-    return [
-        refresh_sales_mart(store, store.read("fact_sales", FACT_SALES), load_time),
-        refresh_priority_mart(
-            store, store.read("fact_after_sales", FACT_AFTER_SALES), store.read("dim_customer", DIM_CUSTOMER)
-        ),
-    ]
+    """Refresh both marts from the warehouse.
+
+    The first refresh computes every group. Later ones compute only the months
+    that facts or customer versions loaded since can change, with the same marts
+    as a full refresh. A mart written by other means is refreshed in full.
+    Reported quarantined groups are those of the months computed.
+    """
+    reports = []
+    for mart, fact, schema in (
+        ("mart_sales_monthly", "fact_sales", FACT_SALES),
+        ("mart_customer_priority", "fact_after_sales", FACT_AFTER_SALES),
+    ):
+        sources = {table: store.batches(table) for table in (fact, "dim_customer")}
+        months = touched_months(store, mart, fact, schema)
+        if months == []:
+            reports.append(MartReport(mart, 0, 0, store.read(mart, MART_SCHEMAS[mart]).count(), 0))
+            continue
+        facts = store.read(fact, schema, months=months)
+        if mart == "mart_sales_monthly":
+            reports.append(refresh_sales_mart(store, facts, load_time, months=months))
+        else:
+            reports.append(refresh_priority_mart(store, facts, store.read("dim_customer", DIM_CUSTOMER), months))
+        store.note_sources(mart, sources)
+    return reports
 
 
 @dataclass

@@ -2,8 +2,8 @@
 
 Registers the three layers (``staging``, ``datawarehouse``, ``datamart``)
 as databases and their nine tables as external Parquet tables, so users query
-them by name with ``spark.table`` or SQL. A replaced table (a mart) is pointed
-at its newest version folder.
+them by name with ``spark.table`` or SQL. Each month of a replaced table (a mart) is
+pointed at the newest folder that holds it.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.sources.tables import (
     MART_SCHEMAS,
+    NULL_PARTITION,
     STAGING_SCHEMAS,
     WAREHOUSE_SCHEMAS,
     TableStore,
@@ -29,12 +30,29 @@ def _ddl_columns(schema) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def _point_months(spark: SparkSession, table: str, column: str, folders: dict[str, str]) -> None:
+    """Make ``folders`` (month to folder) the partitions of ``table``. The calendar bounds their number."""
+
+    def spec(month: str) -> str:
+        return f"PARTITION ({column} = {'NULL' if month == NULL_PARTITION else repr(month)})"
+
+    listed = {r.partition.split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    for month in sorted(listed & set(folders)):
+        spark.sql(f"ALTER TABLE {table} {spec(month)} SET LOCATION '{folders[month]}'")
+    new = [f"{spec(m)} LOCATION '{folders[m]}'" for m in sorted(set(folders) - listed)]
+    if new:
+        spark.sql(f"ALTER TABLE {table} ADD {' '.join(new)}")
+    gone = [spec(m) for m in sorted(listed - set(folders))]
+    if gone:
+        spark.sql(f"ALTER TABLE {table} DROP {', '.join(gone)}")
+
+
 def create_layers(spark: SparkSession, store: TableStore, prefix: str = "") -> list[str]:
     """Create the layer databases and all their tables, empty where the store
     holds no rows yet; returns the qualified names.
 
     Tables that are registered already stay: they gain the partitions added
-    since, and a mart is pointed at its newest version. Warehouses that share a
+    since, and a mart's months are pointed at their newest folders. Warehouses that share a
     catalog each need a ``prefix`` of their own for the names of their databases.
     """
     schemas = {**STAGING_SCHEMAS, **WAREHOUSE_SCHEMAS, **MART_SCHEMAS}
@@ -44,17 +62,14 @@ def create_layers(spark: SparkSession, store: TableStore, prefix: str = "") -> l
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{store.root}/databases/{database}'")
         for name in tables:
             qualified = f"{database}.{name}"
-            columns, partitions = _ddl_columns(schemas[name]), ""
-            # A mart without a version starts at a folder below the first one.
-            location = store.current_location(name) if store.exists(name) else f"{store.path(name)}/version=0"
-            if name not in MART_SCHEMAS:
-                location = store.path(name)
-                extra = store.partition_columns(name)
-                columns += ", " + ", ".join(f"`{c}` {t}" for c, t in extra)
-                partitions = f"PARTITIONED BY ({', '.join(c for c, _ in extra)})"
-            spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({columns}) USING parquet {partitions} LOCATION '{location}'")
+            extra = store.partition_columns(name)
+            columns = ", ".join([_ddl_columns(schemas[name])] + [f"`{c}` {t}" for c, t in extra])
+            spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {qualified} ({columns}) USING parquet "
+                f"PARTITIONED BY ({', '.join(c for c, _ in extra)}) LOCATION '{store.path(name)}'"
+            )
             if name in MART_SCHEMAS:
-                spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
+                _point_months(spark, qualified, extra[0][0], store.month_folders(name))
             elif store.exists(name):
                 spark.sql(f"MSCK REPAIR TABLE {qualified}")
             spark.catalog.refreshTable(qualified)

@@ -7,15 +7,19 @@ dimension, the facts) are partitioned by a batch label, and every append
 replaces the partition of its own label (dynamic partition overwrite): a
 fresh label appends, and a replayed label, such as a streaming micro-batch
 run again after a failure, rewrites its rows instead of adding them twice.
-Replaced tables (the marts) are written as a new version folder that readers
-pick up once its ``_SUCCESS`` marker exists, so a reader never sees half a
-rewrite and an upsert never overwrites the files it is reading.
+Replaced tables (the marts) are split by month and written as numbered folders,
+``version=N`` for the whole table or ``changes=N`` for some of its months.
+Readers take each month from the newest folder that has it. A folder counts once
+its ``_SUCCESS`` marker exists, so all months of a change appear in one step, a
+reader never sees half of it, and an upsert never overwrites files it is reading.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -162,12 +166,22 @@ def new_run_dir(spark: SparkSession, label: str = "run") -> str:
 # Partition column that labels each appended batch of an append-only table.
 BATCH_COLUMN = "load_batch"
 
-# Extra partition columns per table, derived from a date column: the facts are
-# split by month, so work that touches a few months reads only those.
+# Extra partition columns per table, derived from a date column: facts and marts
+# are split by month, so work that touches a few months reads only those.
 MONTH_PARTITIONS = {
     "fact_sales": ("invoice_month", "invoice_date"),
     "fact_after_sales": ("service_month", "service_date"),
+    "fact_sales_corrected": ("invoice_month", "invoice_date"),
+    "mart_sales_monthly": ("periode_month", "periode"),
+    "mart_customer_priority": ("periode_month", "periode"),
 }
+# The folder value that Spark gives to a NULL partition.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Changes of single months after which the next one writes the whole table again,
+# so that readers never list more folders than this.
+MAX_CHANGES = 60
+# Which batches of its source tables each version of a mart was computed from.
+MART_SOURCES = T.StructType([T.StructField("table_name", _S, True), T.StructField("batch", _S, True)])
 
 
 class TableStore:
@@ -190,8 +204,8 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _versions(self, name: str, finished: bool = True) -> list[int]:
-        """Numbers of the version folders; with ``finished``, of complete ones only."""
+    def _versions(self, name: str, finished: bool = True) -> list[tuple[int, str]]:
+        """Number and name of the version folders; with ``finished``, of complete ones only."""
         fs, p = self._fs_path(self.path(name))
         if not fs.exists(p):
             return []
@@ -199,10 +213,28 @@ class TableStore:
         for status in fs.listStatus(p):
             leaf = status.getPath().getName()
             marker = self.spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if leaf.startswith("version=") and (not finished or fs.exists(marker)):
-                found.append(int(leaf.split("=", 1)[1]))
+            if leaf.startswith(("version=", "changes=")) and (not finished or fs.exists(marker)):
+                found.append((int(leaf.split("=", 1)[1]), leaf))
         return sorted(found)
 
+    def _since_whole(self, name: str) -> list[str]:
+        """The newest folder with the whole table, and the changes after it."""
+        leaves = [leaf for _, leaf in self._versions(name)]
+        whole = [i for i, leaf in enumerate(leaves) if leaf.startswith("version=")]
+        return leaves[whole[-1]:] if whole else leaves
+
+    def month_folders(self, name: str) -> dict[str, str]:
+        """The folder with the current rows of each month of a replaced table."""
+        prefix = f"{MONTH_PARTITIONS[name][0]}="
+        found = {}
+        for leaf in self._since_whole(name):
+            fs, p = self._fs_path(f"{self.path(name)}/{leaf}")
+            for status in fs.listStatus(p):
+                month = status.getPath().getName()
+                if month.startswith(prefix):
+                    found[month[len(prefix):]] = f"{self.path(name)}/{leaf}/{month}"
+        return found
+
     # tables -------------------------------------------------------------
     def _batches(self, name: str) -> list[str]:
         fs, p = self._fs_path(self.path(name))
@@ -218,38 +250,53 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return bool(self._versions(name)) or bool(self._batches(name))
 
+    def batches(self, name: str) -> list[str]:
+        """The labels under which rows were appended."""
+        return [b.split("=", 1)[1] for b in self._batches(name)]
+
     def read(
-        self, name: str, schema: T.StructType, with_month: bool = False, without_batch: str | None = None
+        self,
+        name: str,
+        schema: T.StructType,
+        with_month: bool = False,
+        without_batch: str | None = None,
+        batches: Sequence[str] | None = None,
+        months: Sequence[dt.date] | None = None,
     ) -> DataFrame:
         """The table's current rows, or an empty frame when it has none.
 
+        ``batches`` takes only the rows appended under these labels, ``months``
+        only those months of a table that is split by month; the files of others
+        are not read.
+
         ``without_batch`` leaves out the rows appended under that label, so a
         replayed batch sees the table as it was before it.
 
         ``with_month`` keeps the month partition column of a fact table, so
         filters and semi-joins on it prune whole partitions.
         """
-        versions = self._versions(name)
-        month = MONTH_PARTITIONS.get(name) if with_month else None
-        if versions:
-            return conform(self.spark.read.schema(schema).parquet(f"{self.path(name)}/version={versions[-1]}"), schema)
-        if self._batches(name):
+        month = MONTH_PARTITIONS.get(name)
+        if self._versions(name):
+            wanted = None if months is None else {str(m) for m in months}
+            folders = [f for m, f in self.month_folders(name).items() if wanted is None or m in wanted]
+            if folders:
+                return conform(self.spark.read.schema(schema).parquet(*folders), schema)
+        elif self._batches(name):
             df = self.spark.read.parquet(self.path(name))
             if without_batch is not None:
                 df = df.where(F.col(BATCH_COLUMN).cast("string") != without_batch)
+            if batches is not None:
+                df = df.where(F.col(BATCH_COLUMN).cast("string").isin(list(batches)))
+            if months is not None:
+                df = df.where(F.col(month[0]).isin(list(months)))
             cols = [df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]
-            return df.select(*cols, df[month[0]]) if month else df.select(*cols)
+            return df.select(*cols, df[month[0]]) if month and with_month else df.select(*cols)
         empty = self.spark.createDataFrame([], schema)
-        return empty.withColumn(month[0], F.lit(None).cast("date")) if month else empty
-
-    def current_location(self, name: str) -> str:
-        """The folder holding the table's current rows."""
-        versions = self._versions(name)
-        return f"{self.path(name)}/version={versions[-1]}" if versions else self.path(name)
+        return empty.withColumn(month[0], F.lit(None).cast("date")) if month and with_month else empty
 
     def partition_columns(self, name: str) -> list[tuple[str, str]]:
-        """Partition columns of an append-only table, with their types."""
-        cols = [(BATCH_COLUMN, "string")]
+        """Partition columns of a table, with their types."""
+        cols = [] if name in MART_SCHEMAS else [(BATCH_COLUMN, "string")]
         if name in MONTH_PARTITIONS:
             cols.append((MONTH_PARTITIONS[name][0], "date"))
         return cols
@@ -261,34 +308,65 @@ class TableStore:
         a retried or replayed write idempotent.
         """
         label = batch or uuid.uuid4().hex
-        parts = [BATCH_COLUMN]
-        out = df.withColumn(BATCH_COLUMN, F.lit(label))
-        if name in MONTH_PARTITIONS:
-            month, source = MONTH_PARTITIONS[name]
-            # Rebalance on the month first: adaptive execution then sizes the
-            # write tasks, so each month gets a few full files rather than a
-            # small file from every task.
-            out = out.withColumn(month, F.trunc(source, "month")).hint("rebalance", month)
-            parts.append(month)
+        out, parts = self._by_month(name, df.withColumn(BATCH_COLUMN, F.lit(label)))
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*parts)
+            .partitionBy(BATCH_COLUMN, *parts)
             .parquet(self.path(name))
         )
 
-    def replace(self, name: str, df: DataFrame) -> int:
+    def _by_month(self, name: str, df: DataFrame) -> tuple[DataFrame, list[str]]:
+        """``df`` ready to be written by month, and the partition columns that this takes."""
+        if name not in MONTH_PARTITIONS:
+            return df, []
+        month, source = MONTH_PARTITIONS[name]
+        # Rebalance on the month first: adaptive execution then sizes the
+        # write tasks, so each month gets a few full files rather than a
+        # small file from every task.
+        return df.withColumn(month, F.trunc(source, "month")).hint("rebalance", month), [month]
+
+    def replace(self, name: str, df: DataFrame, months: Sequence[dt.date] | None = None) -> int:
         """Write ``df`` as the table's next version and return its number.
 
+        With ``months``, ``df`` holds the new rows of these months; only they are
+        written, and the files of other months stay. A month without a row in
+        ``df`` stays as it was.
         The previous version stays readable until the new one is complete,
         so ``df`` may be computed from the table itself. A folder left by a
         stopped write keeps its number; the new version is counted above it.
         """
-        versions = self._versions(name, finished=False)
-        nxt = (versions[-1] + 1) if versions else 1
-        df.write.mode("errorifexists").parquet(f"{self.path(name)}/version={nxt}")
+        numbers = [n for n, _ in self._versions(name, finished=False)]
+        nxt = (numbers[-1] + 1) if numbers else 1
+        if months is not None and len(self._since_whole(name)) > MAX_CHANGES:
+            changed = {str(m) for m in months}
+            others = [f for m, f in self.month_folders(name).items() if m not in changed]
+            if others:
+                df = df.unionByName(self.spark.read.schema(df.schema).parquet(*others))
+            months = None
+        out, parts = self._by_month(name, df)
+        leaf = "version" if months is None else "changes"
+        out.write.mode("errorifexists").partitionBy(*parts).parquet(f"{self.path(name)}/{leaf}={nxt}")
         return nxt
 
+    def note_sources(self, name: str, sources: dict[str, list[str]]) -> None:
+        """Record from which batches of its source tables the mart's current version was computed."""
+        version = self._versions(name)[-1][0]
+        rows = [(table, batch) for table, batches in sources.items() for batch in batches]
+        self.append("mart_sources", self.spark.createDataFrame(rows, MART_SOURCES).coalesce(1), batch=f"{name}-{version}")
+
+    def noted_sources(self, name: str) -> dict[str, set[str]] | None:
+        """The batches behind the mart's current version, or None where nothing is recorded."""
+        versions = self._versions(name)
+        label = f"{name}-{versions[-1][0]}" if versions else ""
+        if not self.has_batch("mart_sources", label):
+            return None
+        # One row per load.
+        found: dict[str, set[str]] = {}
+        for table, batch in self.read("mart_sources", MART_SOURCES, batches=[label]).collect():
+            found.setdefault(table, set()).add(batch)
+        return found
+
     def seed(self, name: str, df: DataFrame, versioned: bool = False) -> None:
         """Create a table from ``df`` if it does not exist yet."""
         if self.exists(name):
