@@ -21,6 +21,7 @@ from starmart.plans import marts as M
 from starmart.plans import pipeline as P
 from starmart.plans import reports
 from starmart.plans import warehouse as W
+from starmart.plans.corrections import store_corrected_sales
 from starmart.plans.feeds import ingest_feeds
 from starmart.plans.ingest import ingest_latest_drop as _ingest_latest
 from starmart.sources import drops as D
@@ -476,6 +477,14 @@ def build_priority_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read("mart_customer_priority", MART_PRIORITY)
 
 
+def monthly_mart_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored revenue mart by month after upserting the months' defined groups."""
+    store = _fresh_store(spark, "monthly-mart")
+    store.seed("mart_sales_monthly", M.monthly_mart(_t(spark, tables_dir, "mart_sales_prior")), versioned=True)
+    P.refresh_sales_mart(store, _loaded_sales(spark, tables_dir), LOAD_TIME, "month")
+    return store.read("mart_sales_monthly", MART_SALES)
+
+
 def unsold_vin_services(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vehicles serviced but never sold here (exact text), with ticket counts.
     Tickets are counted per VIN before meeting the sales VINs."""
@@ -549,6 +558,28 @@ def service_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def revenue_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each month's revenue had arrived after each further month."""
+    store = _loaded_warehouse(spark, tables_dir, "completeness")
+    return reports.revenue_completeness(store.read("fact_sales", FACT_SALES))
+
+
+def service_reminders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles without a sale or service in the 180 days before the load, with the customer to contact."""
+    store = _loaded_warehouse(spark, tables_dir, "reminders")
+    return reports.service_reminders(
+        store.read("fact_sales", FACT_SALES),
+        store.read("fact_after_sales", FACT_AFTER_SALES),
+        store.read("dim_customer", DIM_CUSTOMER),
+        LOAD_TIME.date(),
+    )
+
+
+def correct_resent_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales and revenue per month, as loaded and with sales that were sent again counted once."""
+    return store_corrected_sales(_loaded_warehouse(spark, tables_dir, "corrections"))
+
+
 def create_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The columns and row counts of all nine tables after setting up the three databases."""
     store = _warehouse_store(spark, tables_dir, "layers")

@@ -1,13 +1,17 @@
-"""Reports over the loaded warehouse: revenue by region, vehicles that return for service."""
+"""Reports over the loaded warehouse: revenue by region and by time of arrival,
+vehicles that return for service, and vehicles overdue for it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.rules import fold_key
+from starmart.functions.rules import binary_text, fold_key
 from starmart.operators.history import join_as_of, valid_ranges
 from starmart.operators.joins import lookup_join
+from starmart.operators.keys import latest_profile
 
 
 def revenue_by_region(fact_sales: DataFrame, dim: DataFrame) -> DataFrame:
@@ -55,3 +59,55 @@ def service_retention(fact_sales: DataFrame, fact_after_sales: DataFrame) -> Dat
     # One row per month of the calendar.
     cohorts = sold.groupBy(sale_month.alias("sale_month")).agg(F.count(F.lit(1)).alias("vehicles"))
     return counts.join(F.broadcast(cohorts), "sale_month").select("sale_month", "months_after", "vehicles", "serviced")
+
+
+def revenue_completeness(fact_sales: DataFrame) -> DataFrame:
+    """How much of each invoice month's revenue had arrived after so many further months.
+
+    A sale without a transaction time, or with one before its invoice month,
+    counts as arrived in that month. The windows run over one row per pair of
+    months, whatever the number of sales.
+    """
+    month = F.trunc("invoice_date", "month")
+    late = F.months_between(F.trunc("transaction_date", "month"), month).cast("int")
+    arrived = fact_sales.groupBy(month.alias("periode"), F.greatest(late, F.lit(0)).alias("months_after")).agg(
+        F.count(F.lit(1)).alias("sales"), F.sum("price").alias("total")
+    )
+    periode = Window.partitionBy("periode")
+    return arrived.select(
+        "periode",
+        "months_after",
+        "sales",
+        F.sum("total").over(periode.orderBy("months_after")).alias("arrived_total"),
+        F.sum("total").over(periode).alias("month_total"),
+    )
+
+
+def service_reminders(
+    fact_sales: DataFrame, fact_after_sales: DataFrame, dim: DataFrame, as_of: dt.date, overdue_days: int = 180
+) -> DataFrame:
+    """Vehicles whose last sale or service is ``overdue_days`` or more before ``as_of``, with the customer to contact.
+
+    That is the customer of the last event; on one day a sale outranks a
+    service, then the highest customer id wins. Name and address are the current
+    ones. Events after ``as_of`` and tickets without a code don't count. Events
+    are reduced per vehicle and customer version before they meet the dimension.
+    """
+    sold = fact_sales.select("vin", "customer_sk", F.col("invoice_date").alias("day"), F.lit(1).alias("sale"))
+    served = fact_after_sales.where("service_ticket IS NOT NULL").select(
+        "vin", "customer_sk", F.col("service_date").alias("day"), F.lit(0).alias("sale")
+    )
+    events = sold.unionByName(served).where(F.col("vin").isNotNull() & (F.col("day") <= F.lit(as_of)))
+    last = events.groupBy("vin", "customer_sk").agg(F.max(F.struct("day", "sale")).alias("last"))
+    versions = dim.count()
+    customers = dim.select(F.col("customer_sk").alias("__sk"), "src_customer_id")
+    known = lookup_join(last, customers, "customer_sk", "__sk", at_most=versions)
+    vehicles = known.groupBy(fold_key("vin").alias("vehicle")).agg(
+        F.min(binary_text("vin")).alias("vin"), F.max(F.struct("last.day", "last.sale", "src_customer_id")).alias("last")
+    )
+    days_since = F.date_diff(F.lit(as_of), F.col("last.day"))
+    overdue = vehicles.where(days_since >= overdue_days).select(
+        "vin", F.col("last.day").alias("last_event"), days_since.alias("days_since"), F.col("last.src_customer_id").alias("src_customer_id")
+    )
+    profile = latest_profile(dim).select(F.col("src_customer_id").alias("__id"), F.col("name").alias("customer_name"), "address")
+    return lookup_join(overdue, profile, "src_customer_id", "__id").drop("__id")

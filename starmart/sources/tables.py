@@ -172,6 +172,7 @@ MONTH_PARTITIONS = {
     "fact_sales": ("invoice_month", "invoice_date"),
     "fact_after_sales": ("service_month", "service_date"),
     "fact_sales_corrected": ("invoice_month", "invoice_date"),
+    "fact_sales_superseded": ("invoice_month", "invoice_date"),
     "mart_sales_monthly": ("periode_month", "periode"),
     "mart_customer_priority": ("periode_month", "periode"),
 }
