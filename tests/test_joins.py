@@ -26,3 +26,13 @@ def test_rows_of_one_key_go_to_several_tasks(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert len(sizes) >= 3 and max(r["count"] for r in sizes) < 12_000
+
+
+def test_copied_lookup_rows_are_not_broadcast(spark):
+    left = spark.range(1000).select(F.col("id").alias("k"))
+    right = spark.range(100).select(F.col("id").alias("rk"))
+    for how in ("inner", "left"):
+        joined = lookup_join(left, right, "k", "rk", how)
+        assert joined.count() == (100 if how == "inner" else 1000)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan, how
