@@ -36,21 +36,27 @@ from starmart.sources.drops import (
 )
 from starmart.sources.tables import CUSTOMER_ADDRESSES, TableStore, conform
 
+# Text that one micro-batch takes. A bound on the bytes keeps its memory in hand
+# and, unlike one on the number of files, makes no batches of a few small files.
+BYTES_PER_TRIGGER = 512 * 1024 * 1024
+
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def drop_stream(
-    spark: SparkSession, folder: str, pattern: str = DROP_FILE_PATTERN, files_per_trigger: int = 100
+    spark: SparkSession, folder: str, pattern: str = DROP_FILE_PATTERN, files_per_trigger: int | None = None
 ) -> DataFrame:
     """New files under a drop folder (and its sub-folders, one per branch)
     as a stream of ``(path, modified_at, body)``, oldest modification time
-    first."""
+    first. A micro-batch takes ``files_per_trigger`` files, or without it files of
+    up to :data:`BYTES_PER_TRIGGER` together."""
+    limit = ("maxBytesPerTrigger", BYTES_PER_TRIGGER) if files_per_trigger is None else ("maxFilesPerTrigger", files_per_trigger)
     stream = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
         .option("pathGlobFilter", pattern)
         .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option(*limit)
         # Files may carry old modification times (copied or touched drops);
         # keep every unseen file eligible whatever its age.
         .option("maxFileAge", "100000d")
@@ -125,7 +131,12 @@ def start_dimension_refresh(
 
     A micro-batch is one load whatever its number of files; both its staged
     records and its new versions are written under the batch's label, so a batch
-    that Spark replays after a stop writes the same rows again."""
+    that Spark replays after a stop writes the same rows again.
+
+    The first micro-batch after a start compares all customers and addresses with
+    the dimension. Later ones take only addresses that arrived since, so their cost
+    follows the new files, not the tables."""
+    loaded: set[str] = set()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         files = candidate_files(batch).select("path", "modified_at", "body")
@@ -134,14 +145,18 @@ def start_dimension_refresh(
         verdicts = verdicts.checkpoint(eager=True)
         _record_rejected(store, verdicts, label)
         accepted = files.select("path", "modified_at").join(verdicts.where("accepted").select("path"), "path", "left_semi")
-        # A trigger bounds the number of files, so one window over all of them stays small.
+        # One row per file, without its text, so one window over all of them stays small.
         step = F.row_number().over(Window.orderBy("modified_at", "path"))
         steps = accepted.select("path", step.alias("step"), F.col("modified_at").alias("step_time")).checkpoint(eager=True)
         if steps.isEmpty():
             return
-        staged = store.read("customer_addresses", CUSTOMER_ADDRESSES, without_batch=label)
+        before = set(store.batches("customer_addresses")) - {label}
+        staged = store.read("customer_addresses", CUSTOMER_ADDRESSES, batches=sorted(before - loaded))
         arrived = records.join(F.broadcast(steps), "path").select(*ADDRESS_COLUMNS, "step").checkpoint(eager=True)
         store.append("customer_addresses", conform(arrived, CUSTOMER_ADDRESSES), batch=label)
-        replay_dimension_loads(store, customers_raw, staged, arrived, steps.select("step", "step_time"), label)
+        replay_dimension_loads(
+            store, customers_raw, staged, arrived, steps.select("step", "step_time"), label, continued=bool(loaded)
+        )
+        loaded.update(before, {label})
 
     return _run(drop_stream(spark, drop_folder), handle, checkpoint, available_now, name)

@@ -11,9 +11,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from conftest import bag
+from starmart.plans import pipeline
 from starmart.plans.pipeline import load_dimension, replay_dimension_loads
+from starmart.plans.warehouse import typed_candidates
 from starmart.sources.tables import CUSTOMER_ADDRESSES, CUSTOMERS_RAW, DIM_CUSTOMER, TableStore
-from starmart.streaming.ingest import start_dimension_refresh, start_incremental_ingest
+from starmart.streaming import ingest
+from starmart.streaming.ingest import drop_stream, start_dimension_refresh, start_incremental_ingest
 
 # Drop files and customers below are made up for the test.
 HEADER = "id,customer_id,address,city,province,created_at\n"
@@ -147,3 +150,29 @@ def test_one_replay_equals_a_load_after_every_file(spark):
     replay_dimension_loads(stores[1], customers, spark.createDataFrame(first, arrived.drop("step").schema), arrived, steps, "files")
     want, found = (bag(store.read("dim_customer", DIM_CUSTOMER).collect()) for store in stores)
     assert found == want and len(want) > 30
+
+
+def test_later_batches_load_only_new_addresses(spark, monkeypatch):
+    """Batches of one file give the same dimension as one batch, and read no address twice."""
+
+    def refresh(files_per_trigger):
+        root = tempfile.mkdtemp(prefix="starmart-batches-")
+        store = TableStore(spark, f"{root}/warehouse")
+        people = [(str(i), f"Name {i}", None, "2025-01-01 00:00:00") for i in range(1, 6)] + [(None, "x", None, None)]
+        staged = [(str(i), str(i), "Jalan Nol", "Kota", None, "2025-02-01 00:00:00") for i in (1, 2)]
+        store.seed("customer_addresses", spark.createDataFrame(staged, CUSTOMER_ADDRESSES))
+        for k, customer in enumerate((1, 3, 1, 2, 9)):
+            line = f"{k},{customer},Jalan {k % 3},Kota,Prov,2026-01-02 00:00:00\n"
+            _drop(f"{root}/drops", f"customer_address_2026010{k}.csv", [line], 1_700_000_000 + k)
+        typed = []
+        with monkeypatch.context() as patch:
+            patch.setattr(ingest, "drop_stream", lambda s, folder: drop_stream(s, folder, files_per_trigger=files_per_trigger))
+            patch.setattr(pipeline, "typed_candidates", lambda c: typed.append(c.count()) or typed_candidates(c))
+            query = start_dimension_refresh(spark, f"{root}/drops", store, spark.createDataFrame(people, CUSTOMERS_RAW), f"{root}/checkpoint")
+            query.awaitTermination()
+        return bag(store.read("dim_customer", DIM_CUSTOMER).collect()), typed
+
+    whole, _ = refresh(100)
+    single, typed = refresh(1)
+    assert single == whole and len(whole) == 9
+    assert typed == [7, 1, 1, 1, 0]
