@@ -87,3 +87,11 @@ def test_numbers_stay_whole_without_plan_shortcuts(spark, setting):
         assert {r.version_rank: r["count"] for r in ranks} == {1: 70_000, 2: 70_000, 3: 60_000}
     finally:
         spark.conf.unset(setting)
+
+
+def test_distinct_keys_are_counted_across_bitmaps(spark):
+    from starmart.operators.keys import distinct_keys
+
+    keys = [0, 1, 1, 32_767, 32_768, 32_769, 70_000, 70_000, -5, None]
+    assert distinct_keys(spark.createDataFrame([(k,) for k in keys], "k bigint"), "k") == 7
+    assert distinct_keys(spark.createDataFrame([], "k bigint"), "k") == 0
