@@ -91,23 +91,26 @@ def service_reminders(
     That is the customer of the last event; on one day a sale outranks a
     service, then the highest customer id wins. Name and address are the current
     ones. Events after ``as_of`` and tickets without a code don't count. Events
-    are reduced per vehicle and customer version before they meet the dimension.
+    are reduced per vehicle and customer version before they meet the dimension;
+    day and kind are one number there, twice the day plus 1 for a sale, which
+    Spark can aggregate without sorting all events.
     """
     sold = fact_sales.select("vin", "customer_sk", F.col("invoice_date").alias("day"), F.lit(1).alias("sale"))
     served = fact_after_sales.where("service_ticket IS NOT NULL").select(
         "vin", "customer_sk", F.col("service_date").alias("day"), F.lit(0).alias("sale")
     )
     events = sold.unionByName(served).where(F.col("vin").isNotNull() & (F.col("day") <= F.lit(as_of)))
-    last = events.groupBy("vin", "customer_sk").agg(F.max(F.struct("day", "sale")).alias("last"))
+    last = events.groupBy("vin", "customer_sk").agg(F.max(F.unix_date("day") * 2 + F.col("sale")).alias("event"))
     versions = dim.count()
     customers = dim.select(F.col("customer_sk").alias("__sk"), "src_customer_id")
     known = lookup_join(last, customers, "customer_sk", "__sk", at_most=versions)
     vehicles = known.groupBy(fold_key("vin").alias("vehicle")).agg(
-        F.min(binary_text("vin")).alias("vin"), F.max(F.struct("last.day", "last.sale", "src_customer_id")).alias("last")
+        F.min(binary_text("vin")).alias("vin"), F.max(F.struct("event", "src_customer_id")).alias("last")
     )
-    days_since = F.date_diff(F.lit(as_of), F.col("last.day"))
+    day = F.date_from_unix_date(F.shiftright("last.event", 1))
+    days_since = F.date_diff(F.lit(as_of), day)
     overdue = vehicles.where(days_since >= overdue_days).select(
-        "vin", F.col("last.day").alias("last_event"), days_since.alias("days_since"), F.col("last.src_customer_id").alias("src_customer_id")
+        "vin", day.alias("last_event"), days_since.alias("days_since"), F.col("last.src_customer_id").alias("src_customer_id")
     )
     profile = latest_profile(dim).select(F.col("src_customer_id").alias("__id"), F.col("name").alias("customer_name"), "address")
     return lookup_join(overdue, profile, "src_customer_id", "__id").drop("__id")
