@@ -95,3 +95,12 @@ def test_distinct_keys_are_counted_across_bitmaps(spark):
     keys = [0, 1, 1, 32_767, 32_768, 32_769, 70_000, 70_000, -5, None]
     assert distinct_keys(spark.createDataFrame([(k,) for k in keys], "k bigint"), "k") == 7
     assert distinct_keys(spark.createDataFrame([], "k bigint"), "k") == 0
+
+
+def test_profile_counts_the_values_of_one_column_at_a_time(spark):
+    from starmart.operators.checks import profile_columns
+
+    df = spark.createDataFrame([("a", None), ("a", " "), ("bcd", "x")], "p string, q string")
+    prof = profile_columns(df, "t")
+    assert sorted(tuple(r) for r in prof.collect()) == [("t", "p", 3, 0, 0, 3, 2), ("t", "q", 3, 1, 1, 1, 2)]
+    assert "Generate" not in prof._jdf.queryExecution().optimizedPlan().toString()
