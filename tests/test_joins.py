@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from conftest import bag
 from starmart.operators.joins import lookup_join
+from starmart.plans import warehouse as W
 
 
 def test_lookup_join_equals_plain_join(spark):
@@ -36,3 +39,22 @@ def test_copied_lookup_rows_are_not_broadcast(spark):
         assert joined.count() == (100 if how == "inner" else 1000)
         plan = joined._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan and "Broadcast" not in plan, how
+
+
+def test_fact_load_moves_only_staged_text_through_the_lookup(spark, monkeypatch):
+    moved = []
+
+    def recorded(left, *args, **options):
+        moved.append(left.columns)
+        return lookup_join(left, *args, **options)
+
+    monkeypatch.setattr(W, "lookup_join", recorded)
+    dim = spark.createDataFrame([(5, 1)], "customer_sk bigint, src_customer_id bigint")
+    # Rows made up for the test: a good sale, one with a bad price, one of an unknown customer.
+    rows = [("V1", " 01", "M", "2024-05-01", "1.000", None), ("V2", "1", "M", "2024-05-01", "x", None), ("V3", "9", "M", "2024-05-01", "1", None)]
+    sales = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in W.SALES_COLUMNS))
+    load = W.plan_sales_load(sales, dim, None, dt.datetime(2024, 6, 1))
+    assert [(r.vin, r.customer_sk, r.price) for r in load.rows.collect()] == [("V1", 5, 1000)]
+    assert [(r.vin, r.reasons) for r in load.quarantine.collect()] == [("V2", ["price_bad"])]
+    assert [r.vin for r in load.dropped.collect()] == ["V3"]
+    assert moved == [[*W.SALES_COLUMNS, "customer_key"]]

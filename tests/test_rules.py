@@ -159,3 +159,12 @@ def test_dates_as_text(spark):
     df = spark.sql("SELECT DATE'0987-01-02' AS a, CAST(NULL AS DATE) AS b, 1 AS c")
     assert with_text_dates(df).dtypes == [("a", "string"), ("b", "string"), ("c", "int")]
     assert tuple(with_text_dates(df).first()) == ("0987-01-02", None, 1)
+
+
+def test_white_space_around_a_value_does_not_change_it(spark):
+    rules = {"2024-05-01 10:11:12.345": R.parse_time, "2024-05-01 10:11:12.3456": R.parse_time, "2024-5-1": R.parse_iso_date,
+             "-07": R.parse_id, "1.500": R.parse_price}
+    for text, rule in rules.items():
+        rows = spark.createDataFrame([(text,), (f" {text}\t",), (f"{text}\n",), (f"{text}\x01",)], "v string").select(rule("v").alias("v")).collect()
+        assert rows[0].v is not None and rows[0] == rows[1] == rows[2], text
+        assert rows[3].v is None, text
