@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from conftest import bag
+from starmart.operators import joins
 from starmart.operators.joins import lookup_join
 from starmart.plans import warehouse as W
 
@@ -58,3 +59,18 @@ def test_fact_load_moves_only_staged_text_through_the_lookup(spark, monkeypatch)
     assert [(r.vin, r.reasons) for r in load.quarantine.collect()] == [("V2", ["price_bad"])]
     assert [r.vin for r in load.dropped.collect()] == ["V3"]
     assert moved == [[*W.SALES_COLUMNS, "customer_key"]]
+
+
+def test_facts_are_typed_after_the_lookup_in_a_large_dimension(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    dim = spark.createDataFrame([(5, 1), (6, 1)], "customer_sk bigint, src_customer_id bigint")
+    # Rows made up for the test: a good sale, one with a bad price, one of an unknown customer.
+    rows = [("V1", " 01", "M", "2024-05-01", "1.000", None), ("V2", "1", "M", "2024-05-01", "x", None), ("V3", "9", "M", "2024-05-01", "1", None)]
+    sales = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in W.SALES_COLUMNS))
+    accepted = W.accepted_sales(sales, dim)
+    plan = accepted._jdf.queryExecution().optimizedPlan().toString()
+    # The hash that deals out rows takes the staged text and is worked out once, not again in a filter.
+    assert plan.count("xxhash64") == 1
+    assert "invoice_date_bad" not in plan[plan.index("xxhash64"):].split("\n")[0]
+    assert [(r.vin, r.customer_sk, r.price) for r in accepted.collect()] == [("V1", 6, 1000)]
+    assert [(r.vin, r.reasons) for r in W.sales_quarantine(sales, dim).collect()] == [("V2", ["price_bad"])]
