@@ -74,3 +74,25 @@ def test_facts_are_typed_after_the_lookup_in_a_large_dimension(spark, monkeypatc
     assert "invoice_date_bad" not in plan[plan.index("xxhash64"):].split("\n")[0]
     assert [(r.vin, r.customer_sk, r.price) for r in accepted.collect()] == [("V1", 6, 1000)]
     assert [(r.vin, r.reasons) for r in W.sales_quarantine(sales, dim).collect()] == [("V2", ["price_bad"])]
+
+
+def test_fact_load_stores_staged_text_only_of_rows_that_do_not_load(spark, monkeypatch):
+    stored = []
+
+    def recorded(df):
+        stored.append(df)
+        return df
+
+    monkeypatch.setattr(W, "stored_copy", recorded)
+    dim = spark.createDataFrame([(5, 1)], "customer_sk bigint, src_customer_id bigint")
+    # Rows made up for the test: a good sale, one with a bad price, one of an unknown customer, one without a readable one.
+    good, bad, unknown, unreadable = [
+        ("V1", " 01", "M", "2024-05-01", "1.000", None), ("V2", "1", "M", "2024-05-01", "x", "?"),
+        ("V3", "9", "M", "2024-05-01", "1", None), ("V4", "n/a", "M", "2024-05-01", "1", None),
+    ]
+    sales = spark.createDataFrame([good, bad, unknown, unreadable], ", ".join(f"{c} string" for c in W.SALES_COLUMNS))
+    load = W.plan_sales_load(sales, dim, None, dt.datetime(2024, 6, 1))
+    assert [tuple(r) for r in load.quarantine.collect()] == [(*bad, ["created_at_bad", "price_bad"])]
+    assert bag(load.dropped.collect()) == bag([unknown, unreadable])
+    copy = {r.vin: tuple(r) for r in stored[0].select(*W.SALES_COLUMNS).collect()}
+    assert copy == {"V1": ("V1", None, "M", None, None, None), "V2": bad, "V3": unknown, "V4": unreadable}
